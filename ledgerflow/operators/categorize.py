@@ -192,3 +192,94 @@ def category_model_evaluation(ledger: DataFrame, corrections: DataFrame) -> Data
             (F.col("agree") / F.col("rows")).alias("recall"),
         )
     )
+
+
+# -- reference SQL (DuckDB), an independent statement of the results above --------
+
+_WS_SQL = r"[\s\x{0b}\x{85}\p{Z}]"
+_LABELS_SQL = ", ".join("'" + lab + "'" for lab in LABELS)
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+CLEAN_CATEGORY_SQL = f"""
+SELECT file_id, line_no, replied_at, {_strip_sql('reply')} AS cleaned,
+       {_strip_sql('reply')} IN ({_LABELS_SQL}) AS valid
+FROM category_replies WHERE reply IS NOT NULL"""
+
+CATEGORY_ERRORS_SQL = f"""
+SELECT file_id, line_no, replied_at,
+       CASE WHEN reply IS NOT NULL THEN {_strip_sql('reply')} ELSE 'Error: ' || error END AS Category,
+       reply IS NULL AS failed
+FROM category_replies"""
+
+ATTACH_MODEL_REPLIES_SQL = f"""
+SELECT file_id, line_no,
+       CASE WHEN reply IS NOT NULL THEN {_strip_sql('reply')} ELSE 'Error: ' || error END AS Category
+FROM (SELECT *, row_number() OVER (PARTITION BY file_id, line_no
+        ORDER BY replied_at DESC, reply ASC NULLS LAST, error ASC NULLS LAST) AS rn
+      FROM category_replies)
+WHERE rn = 1"""
+
+RULE_CATEGORIZE_SQL = """
+WITH m AS (
+  SELECT l.txn_id, r.rule_id, r.category,
+         row_number() OVER (PARTITION BY l.txn_id ORDER BY r.priority, r.rule_id) AS rn
+  FROM ledger_rows l JOIN category_rules r
+    ON contains(lower(CASE r.field WHEN 'Description' THEN l.Description ELSE l.SubDescription END), lower(r.keyword)))
+SELECT l.txn_id, coalesce(m.category, 'Miscellaneous') AS Category, m.rule_id
+FROM ledger_rows l LEFT JOIN m ON m.txn_id = l.txn_id AND m.rn = 1"""
+
+RECATEGORIZE_FAILED_SQL = (
+    "WITH rc AS (" + RULE_CATEGORIZE_SQL + f""")
+SELECT l.txn_id,
+       CASE WHEN l.Category IS NULL OR starts_with(l.Category, 'Error: ') OR l.Category NOT IN ({_LABELS_SQL})
+            THEN rc.Category ELSE l.Category END AS Category,
+       (l.Category IS NULL OR starts_with(l.Category, 'Error: ') OR l.Category NOT IN ({_LABELS_SQL})) AS redone
+FROM ledger_rows l JOIN rc USING (txn_id)"""
+)
+
+_WINNER_SQL = f"""
+WITH w AS (
+  SELECT txn_id, {_strip_sql('category')} AS t
+  FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY corrected_at DESC, correction_id DESC) AS rn
+        FROM category_corrections) WHERE rn = 1),
+won AS (
+  SELECT txn_id, coalesce((SELECT v.label FROM (SELECT unnest([{_LABELS_SQL}]) AS label) v
+                           WHERE lower(v.label) = lower(w.t)), w.t) AS label
+  FROM w)
+"""
+
+APPLY_CATEGORY_CORRECTIONS_SQL = _WINNER_SQL + """
+SELECT l.txn_id, coalesce(won.label, l.Category) AS Category, won.txn_id IS NOT NULL AS corrected
+FROM ledger_rows l LEFT JOIN won USING (txn_id)"""
+
+CATEGORY_MODEL_EVALUATION_SQL = _WINNER_SQL + """,
+pairs AS (SELECT l.txn_id, l.Category, won.label FROM ledger_rows l JOIN won USING (txn_id))
+SELECT label, count(*) AS rows, count(*) FILTER (WHERE Category = label) AS agree,
+       (SELECT count(*) FROM pairs p2 WHERE p2.Category = p.label) AS precision_base,
+       count(*) FILTER (WHERE Category = label) / count(*) AS recall
+FROM pairs p GROUP BY label"""
+
+
+def _text_sql() -> str:
+    from ledgerflow.operators.statements import STATEMENT_FACTS_SQL
+
+    return STATEMENT_FACTS_SQL + """,
+txt AS (
+  SELECT file_id, line_no,
+    'Date: ' || coalesce(Date, 'NaN') || chr(10) || 'Description: ' || coalesce(Description, 'NaN') || chr(10) ||
+    'SubDescription: ' || coalesce(SubDescription, 'NaN') || chr(10) ||
+    'TransactionType: ' || coalesce(TransactionType, 'NaN') || chr(10) ||
+    'Amount: ' || coalesce(CAST(Amount AS VARCHAR), 'NaN') AS text
+  FROM norm)
+"""
+
+
+TRANSACTION_TEXT_SQL = _text_sql() + "SELECT file_id, line_no, text FROM txt"
+
+CATEGORY_PROMPT_SQL = _text_sql() + "SELECT file_id, line_no, 'Transaction: ' || text AS prompt FROM txt"
+
+DISTINCT_PROMPTS_SQL = _text_sql() + "SELECT 'Transaction: ' || text AS prompt, count(*) AS lines FROM txt GROUP BY 1"

@@ -154,3 +154,55 @@ def header_layouts(files: DataFrame, sources=SOURCES) -> DataFrame:
             F.first("usable").alias("usable"),
         )
     )
+
+
+# -- reference SQL (DuckDB), an independent statement of the results above --------
+
+_LISTED_SQL = """
+WITH m AS (
+  SELECT file_id, folder AS source, folder || '/' || file_name AS path, byte_length AS length,
+         coalesce(suffix(file_name, '.csv'), false) AS is_csv, header,
+         CASE WHEN contains(folder || '/' || file_name, 'debit_accounts') THEN 'Chequing' ELSE 'Credit Card' END AS AccountType
+  FROM statement_files WHERE folder IN ('debit_accounts', 'credit_accounts'))
+"""
+
+LIST_STATEMENT_FILES_SQL = _LISTED_SQL + "SELECT file_id, source, path, length FROM m"
+
+CSV_FILE_FILTER_SQL = _LISTED_SQL + "SELECT file_id, path, is_csv FROM m"
+
+SOURCE_CHECK_SQL = _LISTED_SQL + """
+SELECT s.source, count(m.file_id) AS files, count(m.file_id) > 0 AS ok
+FROM (VALUES ('debit_accounts'), ('credit_accounts')) s(source) LEFT JOIN m USING (source)
+GROUP BY s.source"""
+
+ACCOUNT_TYPE_SQL = """
+SELECT file_id, CASE WHEN contains(folder || '/' || file_name, 'debit_accounts') THEN 'Chequing' ELSE 'Credit Card' END AS AccountType
+FROM statement_files"""
+
+ACCOUNT_NAME_SQL = """
+SELECT file_id, CASE WHEN regexp_matches(file_name, '_[0-9]') THEN regexp_extract(file_name, '(?s)^(.*?)_[0-9]', 1) END AS AccountName
+FROM statement_files"""
+
+_KEPT_SQL = """
+WITH k AS (
+  SELECT file_id, list_filter(header, lambda x: x IS DISTINCT FROM 'Filter' AND x IS DISTINCT FROM
+      (CASE WHEN contains(folder || '/' || file_name, 'debit_accounts') THEN 'Balance' ELSE 'Status' END)) AS kept
+  FROM statement_files WHERE header IS NOT NULL)
+"""
+
+DROP_LAYOUT_COLUMNS_SQL = _KEPT_SQL + "SELECT file_id, kept, CAST(len(kept) AS INTEGER) AS kept_count FROM k"
+
+CANONICAL_COLUMNS_SQL = _KEPT_SQL + """
+SELECT file_id, CAST(p AS INTEGER) AS position, kept[p] AS source_column,
+       ['Date', 'Description', 'SubDescription', 'TransactionType', 'Amount'][p] AS target_column
+FROM k, range(1, 6) t(p) WHERE len(kept) = 5"""
+
+HEADER_LAYOUTS_SQL = _LISTED_SQL + """
+SELECT AccountType, header, count(*) AS files,
+       CAST(len(list_filter(header, lambda x: x IS DISTINCT FROM 'Filter' AND x IS DISTINCT FROM
+           (CASE WHEN AccountType = 'Chequing' THEN 'Balance' ELSE 'Status' END))) AS INTEGER) AS kept_count,
+       len(list_filter(header, lambda x: x IS DISTINCT FROM 'Filter' AND x IS DISTINCT FROM
+           (CASE WHEN AccountType = 'Chequing' THEN 'Balance' ELSE 'Status' END))) = 5
+         AND list_contains(header, 'Filter') AS usable
+FROM m WHERE is_csv AND header IS NOT NULL
+GROUP BY AccountType, header"""

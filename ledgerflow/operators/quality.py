@@ -75,3 +75,40 @@ def merchant_category_mix(ledger: DataFrame) -> DataFrame:
     )
     total = F.sum("rows").over(Window.partitionBy("merchant"))
     return per.withColumn("share", F.col("rows") / total)
+
+
+# -- reference SQL (DuckDB), an independent statement of the results above --------
+
+_LABELS_SQL = ", ".join("'" + lab + "'" for lab in __import__("ledgerflow.schema", fromlist=["LABELS"]).LABELS)
+_WS_SQL = r"[\s\x{0b}\x{85}\p{Z}]"
+
+LEDGER_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(DISTINCT {c}) AS \"distinct\" FROM ledger_rows"
+    for c in LEDGER_COLUMNS
+)
+
+CATEGORY_ERROR_RATE_SQL = f"""
+SELECT MonthYear, count(*) AS rows,
+       count(*) FILTER (WHERE starts_with(Category, 'Error: ')) AS errors,
+       count(*) FILTER (WHERE Category IS NOT NULL AND NOT starts_with(Category, 'Error: ') AND Category NOT IN ({_LABELS_SQL})) AS off_list,
+       count(*) FILTER (WHERE Category IS NULL) AS missing,
+       count(*) FILTER (WHERE starts_with(Category, 'Error: ')) / count(*) AS error_share
+FROM ledger_rows GROUP BY MonthYear"""
+
+OFF_VOCABULARY_CATEGORIES_SQL = f"""
+SELECT Category, count(*) AS rows FROM ledger_rows
+WHERE Category IS NOT NULL AND Category NOT IN ({_LABELS_SQL}) AND NOT starts_with(Category, 'Error: ')
+GROUP BY Category"""
+
+REPEATED_INGESTS_SQL = """
+SELECT min(txn_id) AS first_txn_id, count(*) AS copies, MonthYear, AccountName, Date, Description, Amount
+FROM ledger_rows
+GROUP BY MonthYear, Date, Description, SubDescription, TransactionType, Amount, AccountType, AccountName, Category
+HAVING count(*) > 1"""
+
+MERCHANT_CATEGORY_MIX_SQL = f"""
+WITH m AS (SELECT lower(regexp_replace(regexp_replace(Description, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'), '{_WS_SQL}+', ' ', 'g')) AS merchant,
+                  Category, count(*) AS rows
+           FROM ledger_rows WHERE Description IS NOT NULL GROUP BY 1, 2)
+SELECT merchant, Category, rows, rows / sum(rows) OVER (PARTITION BY merchant) AS share FROM m"""

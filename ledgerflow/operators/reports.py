@@ -128,7 +128,7 @@ def rolling_expense_3m(ledger: DataFrame) -> DataFrame:
     # Each month's total is offered to itself and the next two months, so the
     # trailing frame is an equi-join on the month counter.
     offered = totals.select(
-        (F.col("m") + F.explode(F.array(F.lit(0), F.lit(1), F.lit(2)))).alias("m"), F.col("total").alias("pt")
+        F.explode(F.array("m", F.col("m") + 1, F.col("m") + 2)).alias("m"), F.col("total").alias("pt")
     )
     joined = totals.join(offered, "m")
     return joined.groupBy("month", "total").agg(
@@ -236,11 +236,123 @@ def approx_distinct_merchants_by_month(ledger: DataFrame, exact_below: int = 100
     small = approx.filter(F.col("approx") < exact_below).select("month")
     exact = (
         rows.join(F.broadcast(small), "month", "left_semi")
-        .groupBy("month", "merchant")
-        .agg()
+        .distinct()
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("exact"))
     )
     return approx.join(exact, "month", "left").select(
         "month", F.coalesce("exact", "approx").cast("bigint").alias("merchants")
     )
+
+
+# -- reference SQL (DuckDB), an independent statement of the results above --------
+
+_MONTHS_SQL = "['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october', 'november', 'december']"
+
+
+def month_sql(label: str) -> str:
+    """SQL for the first day of the month a label names, else NULL."""
+    rx = "'^([A-Za-z]+) +([0-9]{4})$'"
+    idx = f"list_position({_MONTHS_SQL}, lower(regexp_extract({label}, {rx}, 1)))"
+    year = f"regexp_extract({label}, {rx}, 2)"
+    return f"(CASE WHEN {idx} IS NOT NULL AND {year} NOT IN ('', '0000') THEN make_date(CAST({year} AS INTEGER), {idx}, 1) END)"
+
+
+def _iso_sql(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END)"
+
+
+_CARD_DEBITS = "SELECT * FROM ledger_rows WHERE AccountType = 'Credit Card' AND TransactionType = 'Debit'"
+_DATED = f"SELECT *, {month_sql('MonthYear')} AS month FROM ({_CARD_DEBITS}) WHERE {month_sql('MonthYear')} IS NOT NULL"
+_WS_SQL = r"[\s\x{0b}\x{85}\p{Z}]"
+_MERCHANT_SQL = f"lower(regexp_replace(regexp_replace(Description, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'), '{_WS_SQL}+', ' ', 'g'))"
+
+CARD_DEBITS_SQL = "SELECT txn_id, MonthYear, Date, Description, SubDescription, TransactionType, Amount, AccountType, AccountName, Category FROM ledger_rows WHERE AccountType = 'Credit Card' AND TransactionType = 'Debit'"
+
+SCAN_TRANSACTIONS_SQL = "SELECT txn_id, MonthYear, Date, Description, SubDescription, TransactionType, Amount, AccountType, AccountName, Category FROM ledger_rows"
+
+ABSOLUTE_AMOUNT_SQL = "SELECT txn_id, abs(Amount) AS magnitude FROM ledger_rows"
+
+MONTHLY_EXPENSE_SQL = f"SELECT MonthYear, CAST(sum(abs(Amount)) AS DOUBLE) AS Total_Expense FROM ({_CARD_DEBITS}) GROUP BY MonthYear"
+
+PARSE_MONTH_SQL = f"""
+SELECT label, {month_sql('label')} AS month, label IS NULL OR {month_sql('label')} IS NOT NULL AS ok
+FROM (SELECT DISTINCT MonthYear AS label FROM ledger_rows)"""
+
+MONTH_LABEL_CHECK_SQL = f"""
+SELECT MonthYear AS label, count(*) AS rows,
+       count(*) FILTER (WHERE AccountType = 'Credit Card' AND TransactionType = 'Debit') AS card_debits
+FROM ledger_rows WHERE MonthYear IS NOT NULL AND {month_sql('MonthYear')} IS NULL GROUP BY MonthYear"""
+
+# position is a rank among equal dates in any order; the reference orders
+# ties by label, as the Spark job does.
+MONTHS_IN_ORDER_SQL = f"""
+SELECT label, MonthYear, Total_Expense,
+       CAST(row_number() OVER (ORDER BY MonthYear ASC NULLS LAST, label ASC NULLS LAST) AS INTEGER) AS position
+FROM (SELECT MonthYear AS label, {month_sql('MonthYear')} AS MonthYear, CAST(sum(abs(Amount)) AS DOUBLE) AS Total_Expense
+      FROM ({_CARD_DEBITS}) GROUP BY MonthYear)
+WHERE label IS NULL OR MonthYear IS NOT NULL"""
+
+MONTHLY_EXPENSE_SERIES_SQL = MONTHS_IN_ORDER_SQL
+
+MONTHLY_SPEND_BY_CATEGORY_SQL = f"""
+SELECT month, Category, CAST(sum(abs(Amount)) AS DOUBLE) AS total, count(*) AS txns FROM ({_DATED}) GROUP BY month, Category"""
+
+MONTHLY_SPEND_BY_ACCOUNT_SQL = f"""
+SELECT month, AccountName, CAST(sum(abs(Amount)) AS DOUBLE) AS total, count(*) AS txns FROM ({_DATED}) GROUP BY month, AccountName"""
+
+ACCOUNT_SPEND_SHARE_SQL = f"""
+WITH a AS (SELECT month, AccountName, CAST(sum(abs(Amount)) AS DOUBLE) AS total FROM ({_DATED}) GROUP BY 1, 2),
+b AS (SELECT * FROM a WHERE total IS NOT NULL)
+SELECT month, AccountName,
+       CASE WHEN sum(total) OVER (PARTITION BY month) <> 0 THEN total / sum(total) OVER (PARTITION BY month) END AS share
+FROM b"""
+
+_TOTALS = f"SELECT month, CAST(sum(abs(Amount)) AS DOUBLE) AS total FROM ({_DATED}) GROUP BY month"
+
+ROLLING_EXPENSE_3M_SQL = f"""
+WITH t AS ({_TOTALS})
+SELECT a.month, a.total, avg(b.total) AS avg_3m, CAST(count(b.total) AS INTEGER) AS months_used
+FROM t a JOIN t b ON b.month BETWEEN a.month - INTERVAL 2 MONTH AND a.month
+GROUP BY a.month, a.total"""
+
+MONTH_OVER_MONTH_EXPENSE_SQL = f"""
+WITH t AS ({_TOTALS})
+SELECT a.month, a.total, b.total AS previous, a.total - b.total AS change,
+       CASE WHEN b.total <> 0 THEN (a.total - b.total) / b.total END AS pct
+FROM t a LEFT JOIN t b ON b.month = a.month - INTERVAL 1 MONTH"""
+
+TOP_MERCHANTS_BY_MONTH_SQL = f"""
+WITH m AS (
+  SELECT month, {_MERCHANT_SQL} AS merchant, CAST(sum(abs(Amount)) AS DECIMAL(38,2)) AS total, count(*) AS txns
+  FROM ({_DATED}) WHERE Description IS NOT NULL AND Amount IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY total DESC, merchant ASC) AS rk FROM m)
+SELECT month, CAST(rk AS INTEGER) AS rank, merchant, total, txns FROM r WHERE rk <= 10"""
+
+LARGEST_DEBITS_PER_MONTH_SQL = f"""
+WITH r AS (SELECT month, txn_id, Description, abs(Amount) AS magnitude,
+                  row_number() OVER (PARTITION BY month ORDER BY abs(Amount) DESC, txn_id ASC) AS rk
+           FROM ({_DATED}) WHERE Amount IS NOT NULL)
+SELECT month, CAST(rk AS INTEGER) AS rank, txn_id, Description, magnitude FROM r WHERE rk <= 5"""
+
+REFUNDS_BY_MONTH_SQL = f"""
+SELECT {month_sql('MonthYear')} AS month, CAST(sum(abs(Amount)) AS DOUBLE) AS refunds, count(*) AS txns
+FROM ledger_rows
+WHERE AccountType = 'Credit Card' AND TransactionType = 'Credit' AND {month_sql('MonthYear')} IS NOT NULL
+GROUP BY 1"""
+
+SPEND_BY_WEEKDAY_SQL = f"""
+SELECT CAST(isodow({_iso_sql('Date')}) AS INTEGER) AS weekday, CAST(sum(abs(Amount)) AS DECIMAL(38,2)) AS total, count(*) AS txns
+FROM ({_CARD_DEBITS}) WHERE {_iso_sql('Date')} IS NOT NULL AND Amount IS NOT NULL GROUP BY 1"""
+
+NET_FLOW_BY_ACCOUNT_MONTH_SQL = f"""
+SELECT {month_sql('MonthYear')} AS month, AccountType, AccountName,
+       CAST(sum(abs(Amount)) FILTER (WHERE TransactionType = 'Debit') AS DECIMAL(38,2)) AS debits,
+       CAST(sum(abs(Amount)) FILTER (WHERE TransactionType = 'Credit') AS DECIMAL(38,2)) AS credits,
+       count(*) AS rows
+FROM ledger_rows WHERE {month_sql('MonthYear')} IS NOT NULL GROUP BY 1, 2, 3"""
+
+LATE_TRANSACTIONS_SQL = f"""
+WITH r AS (SELECT txn_id, {month_sql('MonthYear')} AS month, {_iso_sql('Date')} AS txn_date FROM ledger_rows)
+SELECT txn_id, month, txn_date, CAST(month - txn_date AS INTEGER) AS days_before
+FROM r WHERE month IS NOT NULL AND txn_date IS NOT NULL AND date_trunc('month', txn_date) <> month"""

@@ -261,3 +261,136 @@ def pending_card_debits(files: DataFrame, lines: DataFrame) -> DataFrame:
         "label",
         parse_amount(null_if_token(cell_at(F.col("Amount_pos")))).alias("amount"),
     )
+
+
+# -- reference SQL (DuckDB), an independent statement of the results above --------
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+# RE2 class equal to Unicode White_Space.
+_WS_SQL = r"[\s\x{0b}\x{85}\p{Z}]"
+
+STATEMENT_FACTS_SQL = f"""
+WITH f AS (
+  SELECT file_id, folder, file_name, byte_length, header, received_at,
+         folder || '/' || file_name AS path,
+         CASE WHEN contains(folder || '/' || file_name, 'debit_accounts') THEN 'Chequing' ELSE 'Credit Card' END AS AccountType,
+         CASE WHEN regexp_matches(file_name, '_[0-9]') THEN regexp_extract(file_name, '(?s)^(.*?)_[0-9]', 1) END AS AccountName,
+         folder IN ('debit_accounts', 'credit_accounts') AS listed,
+         coalesce(suffix(file_name, '.csv'), false) AS is_csv
+  FROM statement_files),
+lay AS (
+  SELECT file_id, len(header) AS n_header,
+         coalesce(list_position(header, 'Filter'), 0) AS filter_pos,
+         coalesce(list_position(header, 'Status'), 0) AS status_pos,
+         list_filter(range(1, len(header) + 1), lambda i: header[i] IS DISTINCT FROM 'Filter'
+             AND header[i] IS DISTINCT FROM (CASE WHEN AccountType = 'Chequing' THEN 'Balance' ELSE 'Status' END)) AS kept_idx
+  FROM f WHERE header IS NOT NULL),
+lay2 AS (
+  SELECT *, len(kept_idx) AS kept_count,
+         CASE WHEN len(kept_idx) = 5 THEN kept_idx[1] END AS date_pos,
+         CASE WHEN len(kept_idx) = 5 THEN kept_idx[2] END AS desc_pos,
+         CASE WHEN len(kept_idx) = 5 THEN kept_idx[3] END AS sub_pos,
+         CASE WHEN len(kept_idx) = 5 THEN kept_idx[4] END AS type_pos,
+         CASE WHEN len(kept_idx) = 5 THEN kept_idx[5] END AS amount_pos
+  FROM lay),
+lf AS (
+  SELECT l.file_id, arg_min(l.fields, l.line_no) AS first_fields, max(len(l.fields)) AS max_cells,
+         bool_or(CASE WHEN l.fields[y.amount_pos] IN ({_TOKENS_SQL}) THEN NULL ELSE l.fields[y.amount_pos] END IS NOT NULL
+                 AND NOT regexp_full_match(trim(l.fields[y.amount_pos]), '[+-]?[0-9]+(\\.[0-9]+)?')) AS bad_amount
+  FROM statement_lines l LEFT JOIN lay2 y USING (file_id)
+  GROUP BY l.file_id),
+facts0 AS (
+  SELECT f.*, y.n_header, y.filter_pos, y.status_pos, y.kept_idx, y.kept_count,
+         y.date_pos, y.desc_pos, y.sub_pos, y.type_pos, y.amount_pos,
+         lf.first_fields IS NOT NULL AS has_lines, coalesce(y.filter_pos, 0) > 0 AS has_filter,
+         CASE WHEN coalesce(y.filter_pos, 0) > 0 THEN lf.first_fields[y.filter_pos] END AS first_filter,
+         lf.max_cells, coalesce(lf.bad_amount, false) AS bad_amount,
+         y.kept_count = 5 AND coalesce(y.filter_pos, 0) > 0 AS usable
+  FROM f LEFT JOIN lay2 y USING (file_id) LEFT JOIN lf USING (file_id)),
+facts AS (
+  SELECT *,
+    CASE WHEN has_filter THEN split_part(CASE WHEN first_filter IN ({_TOKENS_SQL}) THEN NULL ELSE first_filter END, ',', 1) END AS label,
+    list_filter([
+      CASE WHEN header IS NULL THEN 'empty file' END,
+      CASE WHEN header IS NOT NULL AND NOT has_lines THEN 'no rows' END,
+      CASE WHEN header IS NOT NULL AND NOT has_filter THEN 'no label column' END,
+      CASE WHEN header IS NOT NULL AND kept_count <> 5 THEN 'column count' END,
+      CASE WHEN AccountName IS NULL THEN 'no account name' END,
+      CASE WHEN has_lines AND has_filter AND (first_filter IS NULL
+           OR regexp_replace(first_filter, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') = ''
+           OR first_filter IN ({_TOKENS_SQL})) THEN 'blank label' END,
+      CASE WHEN max_cells > n_header THEN 'long row' END,
+      CASE WHEN bad_amount THEN 'bad amount' END], lambda p: p IS NOT NULL) AS problems,
+    listed AND is_csv AS considered
+  FROM facts0),
+accepted AS (SELECT * FROM facts WHERE considered AND len(problems) = 0),
+ul AS (SELECT DISTINCT ON (file_id, line_no) file_id, line_no, fields FROM statement_lines),
+norm AS (
+  SELECT ul.file_id, ul.line_no, a.label AS MonthYear,
+    CASE WHEN ul.fields[a.date_pos] IN ({_TOKENS_SQL}) THEN NULL ELSE ul.fields[a.date_pos] END AS Date,
+    CASE WHEN ul.fields[a.desc_pos] IN ({_TOKENS_SQL}) THEN NULL ELSE ul.fields[a.desc_pos] END AS Description,
+    CASE WHEN ul.fields[a.sub_pos] IN ({_TOKENS_SQL}) THEN NULL ELSE ul.fields[a.sub_pos] END AS SubDescription,
+    CASE WHEN ul.fields[a.type_pos] IN ({_TOKENS_SQL}) THEN NULL ELSE ul.fields[a.type_pos] END AS TransactionType,
+    CASE WHEN ul.fields[a.amount_pos] IN ({_TOKENS_SQL}) THEN NULL
+         ELSE TRY_CAST(trim(ul.fields[a.amount_pos]) AS DECIMAL(18,2)) END AS Amount,
+    a.AccountType, a.AccountName, a.folder
+  FROM ul JOIN accepted a USING (file_id))
+"""
+
+NORMALIZE_STATEMENTS_SQL = STATEMENT_FACTS_SQL + """
+SELECT file_id, line_no, MonthYear, Date, Description, SubDescription, TransactionType, Amount, AccountType, AccountName
+FROM norm"""
+
+STATEMENT_PROBLEMS_SQL = STATEMENT_FACTS_SQL + """
+SELECT file_id, folder, file_name, unnest(problems) AS problem FROM facts WHERE considered"""
+
+UNION_ACCOUNTS_SQL = STATEMENT_FACTS_SQL + """
+SELECT file_id, line_no, folder AS source, AccountType, AccountName, MonthYear, Amount FROM norm"""
+
+CLASSIFIER_FIELDS_SQL = STATEMENT_FACTS_SQL + """
+SELECT file_id, line_no, Date, Description, SubDescription, TransactionType, Amount FROM norm"""
+
+STATEMENT_MONTH_SQL = STATEMENT_FACTS_SQL + """
+SELECT ul.file_id, ul.line_no, facts.label FROM ul JOIN facts USING (file_id) WHERE facts.has_filter"""
+
+PERIOD_LABEL_SQL = STATEMENT_FACTS_SQL + """
+SELECT DISTINCT l.fields[facts.filter_pos] AS filter, split_part(l.fields[facts.filter_pos], ',', 1) AS label
+FROM statement_lines l JOIN facts USING (file_id)
+WHERE facts.has_filter AND l.fields[facts.filter_pos] IS NOT NULL AND l.fields[facts.filter_pos] <> ''"""
+
+READ_STATEMENTS_SQL = STATEMENT_FACTS_SQL + """
+SELECT ul.file_id, ul.line_no, CAST(p AS INTEGER) AS position, facts.header[p] AS "column", ul.fields[p] AS value
+FROM ul JOIN facts USING (file_id), range(1, len(facts.header) + 1) t(p)
+WHERE facts.listed AND facts.is_csv AND facts.header IS NOT NULL"""
+
+ROW_WIDTH_CHECK_SQL = STATEMENT_FACTS_SQL + """
+SELECT ul.file_id, ul.line_no, CASE WHEN len(ul.fields) < facts.n_header THEN 'short' ELSE 'long' END AS kind,
+       CAST(len(ul.fields) AS INTEGER) AS cells, CAST(facts.n_header AS INTEGER) AS expected
+FROM ul JOIN facts USING (file_id)
+WHERE facts.listed AND facts.is_csv AND facts.header IS NOT NULL AND len(ul.fields) <> facts.n_header"""
+
+EMPTY_STATEMENT_CHECK_SQL = STATEMENT_FACTS_SQL + """
+SELECT file_id, path, CASE WHEN header IS NULL THEN 'zero bytes' ELSE 'header only' END AS reason
+FROM facts WHERE listed AND is_csv AND file_id NOT IN (SELECT file_id FROM statement_lines)"""
+
+NULL_TOKEN_CLEANUP_SQL = STATEMENT_FACTS_SQL + f"""
+SELECT facts.header[p] AS "column", ul.fields[p] AS token, count(*) AS cells
+FROM ul JOIN facts USING (file_id), range(1, len(facts.header) + 1) t(p)
+WHERE facts.listed AND facts.is_csv AND facts.header IS NOT NULL
+  AND facts.header[p] IS DISTINCT FROM 'Filter' AND ul.fields[p] IN ({_TOKENS_SQL})
+GROUP BY 1, 2"""
+
+AMOUNT_PARSE_CHECK_SQL = STATEMENT_FACTS_SQL + f"""
+SELECT ul.file_id, ul.line_no, ul.fields[facts.amount_pos] AS raw
+FROM ul JOIN facts USING (file_id)
+WHERE facts.listed AND facts.is_csv AND facts.usable
+  AND ul.fields[facts.amount_pos] IS NOT NULL AND ul.fields[facts.amount_pos] NOT IN ({_TOKENS_SQL})
+  AND NOT regexp_full_match(trim(ul.fields[facts.amount_pos]), '[+-]?[0-9]+(\\.[0-9]+)?')"""
+
+PENDING_CARD_DEBITS_SQL = STATEMENT_FACTS_SQL + f"""
+SELECT ul.file_id, ul.line_no, a.label,
+       CASE WHEN ul.fields[a.amount_pos] IN ({_TOKENS_SQL}) THEN NULL
+            ELSE TRY_CAST(trim(ul.fields[a.amount_pos]) AS DECIMAL(18,2)) END AS amount
+FROM ul JOIN accepted a USING (file_id)
+WHERE a.AccountType = 'Credit Card' AND a.status_pos > 0
+  AND lower(trim(ul.fields[a.status_pos])) = 'pending' AND ul.fields[a.type_pos] = 'Debit'"""

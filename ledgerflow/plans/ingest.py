@@ -104,3 +104,20 @@ def ingest_statements(
         .select(*[f.name for f in INGESTED_SCHEMA.fields])
     )
     return IngestResult(run_id, commit_id, appended, problems, skipped, report_dir)
+
+
+# -- reference SQL (DuckDB): the rows an ingest appends, leaving out bad files ----
+
+
+def _ingested_sql() -> str:
+    from ledgerflow.operators.categorize import ATTACH_MODEL_REPLIES_SQL
+    from ledgerflow.operators.statements import STATEMENT_FACTS_SQL
+
+    return STATEMENT_FACTS_SQL + f""",
+cats AS ({ATTACH_MODEL_REPLIES_SQL})
+SELECT norm.file_id, norm.line_no, MonthYear, Date, Description, SubDescription, TransactionType, Amount,
+       AccountType, AccountName, cats.Category
+FROM norm LEFT JOIN cats USING (file_id, line_no)"""
+
+
+INGEST_STATEMENTS_SQL = _ingested_sql()

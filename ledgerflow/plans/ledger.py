@@ -50,6 +50,9 @@ class Ledger:
         return self
 
     def table(self) -> DataFrame:
+        """The current content.  The cached file listing is refreshed first,
+        since appends may come from another session (a streaming batch)."""
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     @property
@@ -64,13 +67,16 @@ class Ledger:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows in one INSERT, so one job commit makes the whole batch
-        visible.  Columns the rows lack are stored as null."""
+        visible.  Columns the rows lack are stored as null.  The INSERT runs
+        in the rows' own session, which inside a streaming batch is not the
+        session the ledger was opened with."""
         cols = [c for c in self.columns if c in rows.columns]
         view = f"_append_{uuid.uuid4().hex[:12]}"
+        session = rows.sparkSession
         rows.select(*cols).createOrReplaceTempView(view)
         col_list = ", ".join(f"`{c}`" for c in cols)
-        self.spark.sql(f"INSERT INTO {self.name} ({col_list}) SELECT {col_list} FROM {view}")
-        self.spark.catalog.dropTempView(view)
+        session.sql(f"INSERT INTO {self.name} ({col_list}) SELECT {col_list} FROM {view}")
+        session.catalog.dropTempView(view)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content with rows computed from it.  The new
