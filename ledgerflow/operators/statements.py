@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import is_plain_number, parse_amount
 from ledgerflow.functions.text import is_null_token, null_if_token, period_label, strip_space
 from ledgerflow.operators.layouts import file_layouts, statement_manifest, with_account
-from ledgerflow.runtime import BROADCAST_ROW_LIMIT, rows_at_most
+from ledgerflow.runtime import BROADCAST_ROW_LIMIT, rows_at_most, shared_dir
 from ledgerflow.schema import (
     CANONICAL_COLUMNS,
     CREDIT_CARD,
@@ -29,8 +29,12 @@ from ledgerflow.schema import (
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); rows sharing both are copies of one line."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no); rows sharing both are copies of one line.
+
+    The copies are identical, so a distinct over all columns keeps one; unlike
+    keeping the first row per key, it needs no array in an aggregation
+    buffer and runs as a hash aggregate."""
+    return lines.distinct()
 
 
 def cell_at(pos: Column) -> Column:
@@ -65,22 +69,39 @@ class StatementSet:
         self.layouts = file_layouts(self.files)
         self.facts = self._file_facts()
 
+    def materialize(self) -> "StatementSet":
+        """Compute the per-file facts once and keep them in the checkpoint folder,
+        for jobs that read them several times (problems, then normalisation)."""
+        shared_dir(self.files.sparkSession)
+        self.facts = self.facts.checkpoint(eager=True)
+        return self
+
     def _line_facts(self) -> DataFrame:
-        lay = self.layouts.select("file_id", "n_header", "Amount_pos")
+        """Per file: first line number, widest line and whether any amount cell is
+        bad, from a hash aggregate; then the first line's cells, fetched by a
+        broadcast join on (file_id, first line number)."""
+        lay = self.layouts.select("file_id", "Amount_pos")
         joined = _join(self.lines, lay, "file_id", "left", self.broadcast_ok)
         amount = null_if_token(cell_at(F.col("Amount_pos")))
         bad = amount.isNotNull() & ~is_plain_number(amount)
-        return joined.groupBy("file_id").agg(
-            F.min_by("fields", "line_no").alias("first_fields"),
+        per_file = joined.groupBy("file_id").agg(
+            F.min("line_no").alias("first_line"),
             F.max(F.size("fields")).alias("max_cells"),
             F.max(F.coalesce(bad, F.lit(False))).alias("bad_amount"),
         )
+        firsts = per_file.select("file_id", F.col("first_line").alias("line_no"))
+        first_fields = (
+            _join(self.lines, firsts, ["file_id", "line_no"], "inner", self.broadcast_ok)
+            .select("file_id", F.col("fields").alias("first_fields"))
+            .distinct()
+        )
+        return _join(per_file, first_fields, "file_id", "left", self.broadcast_ok)
 
     def _file_facts(self) -> DataFrame:
         accounts = with_account(self.files)
         lay = self.layouts.select("file_id", *[c for c in self.layouts.columns if c not in accounts.columns])
         base = _join(accounts, lay, "file_id", "left", self.broadcast_ok)
-        f = base.join(self._line_facts(), "file_id", "left")
+        f = _join(base, self._line_facts(), "file_id", "left", self.broadcast_ok)
         has_header = F.col("header").isNotNull()
         has_lines = F.col("first_fields").isNotNull()
         has_filter = F.coalesce(F.col("filter_pos") > 0, F.lit(False))
@@ -106,7 +127,7 @@ class StatementSet:
             .withColumn("problems", problems)
             .withColumn("considered", F.coalesce(considered, F.lit(False)))
             .withColumn("accepted", F.col("considered") & (F.size("problems") == 0))
-            .drop("first_fields")
+            .drop("first_fields", "first_line")
         )
 
     # -- joins of lines to facts -------------------------------------------------
@@ -116,6 +137,8 @@ class StatementSet:
         cols = [c for c in columns if c != "*"] if columns != ("*",) else [c for c in self.facts.columns if c != "file_id"]
         chosen = self.facts.filter(file_filter).select("file_id", *cols)
         joined = _join(self.lines, chosen, "file_id", "inner", self.broadcast_ok)
+        # The fact columns depend on file_id alone, so deduplicating after the
+        # join keeps one copy of each line and reads the facts once.
         return dedupe_lines(joined) if dedupe else joined
 
     def problem_table(self) -> DataFrame:

@@ -83,7 +83,7 @@ def ingest_statements(
     if n_skipped:
         log.warning("skipping %d listed files whose names do not end in .csv (see %s)", n_skipped, skipped_path)
 
-    st = StatementSet(files, lines, tuple(sources))
+    st = StatementSet(files, lines, tuple(sources)).materialize()
     problems_path = f"{report_dir}/problems"
     st.problem_table().write.mode("overwrite").parquet(problems_path)
     problems = spark.read.parquet(problems_path)

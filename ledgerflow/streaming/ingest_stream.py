@@ -52,7 +52,7 @@ def ingest_batch(
     files = files.drop("arrival")
     lines = spark.read.parquet(f"{landing_dir}/lines").filter(F.col("arrival").isin(arrivals)).drop("arrival")
     replies = spark.read.parquet(f"{landing_dir}/replies").filter(F.col("arrival").isin(arrivals)).drop("arrival")
-    st = StatementSet(files, lines)
+    st = StatementSet(files, lines).materialize()
     st.problem_table().withColumn("commit_id", F.lit(commit_id)).write.mode("overwrite").parquet(
         f"{quarantine_dir}/commit={commit_id}"
     )
