@@ -8,7 +8,7 @@ offline stand-in for the model that compiles to one CASE expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import amount_text
@@ -136,6 +136,17 @@ def rule_categorize(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_coverage(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+    """How many ledger rows each keyword rule wins (rule_id null for the
+    Miscellaneous fallback), and their share of all rows: rules that never
+    win, or a large fallback share, show where the rule list needs work."""
+    won = rule_categorize(ledger, rules)
+    counts = won.groupBy("rule_id", "Category").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per rule at most, so the total over all of them is a small window.
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select("rule_id", "Category", "rows", (F.col("rows") / total).alias("share"))
+
+
 def needs_recategorizing(category: Column) -> Column:
     """Failed calls, missing categories and answers off the 15-label list."""
     return category.isNull() | category.startswith(ERROR_PREFIX) | ~is_label(category)
@@ -283,3 +294,7 @@ TRANSACTION_TEXT_SQL = _text_sql() + "SELECT file_id, line_no, text FROM txt"
 CATEGORY_PROMPT_SQL = _text_sql() + "SELECT file_id, line_no, 'Transaction: ' || text AS prompt FROM txt"
 
 DISTINCT_PROMPTS_SQL = _text_sql() + "SELECT 'Transaction: ' || text AS prompt, count(*) AS lines FROM txt GROUP BY 1"
+
+RULE_COVERAGE_SQL = "WITH rc AS (" + RULE_CATEGORIZE_SQL + """)
+SELECT rule_id, Category, count(*) AS rows, count(*) / (SELECT count(*) FROM ledger_rows) AS share
+FROM rc GROUP BY rule_id, Category"""

@@ -417,3 +417,8 @@ SELECT ul.file_id, ul.line_no, a.label,
 FROM ul JOIN accepted a USING (file_id)
 WHERE a.AccountType = 'Credit Card' AND a.status_pos > 0
   AND lower(trim(ul.fields[a.status_pos])) = 'pending' AND ul.fields[a.type_pos] = 'Debit'"""
+
+UNANSWERED_LINES_SQL = STATEMENT_FACTS_SQL + """
+SELECT norm.file_id, norm.line_no, norm.MonthYear, norm.Description
+FROM norm LEFT JOIN (SELECT DISTINCT file_id, line_no FROM category_replies) r USING (file_id, line_no)
+WHERE r.file_id IS NULL"""

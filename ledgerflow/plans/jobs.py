@@ -161,6 +161,18 @@ def rule_categorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categorize.rule_categorize(T.ledger_rows(spark, tables_dir), T.category_rules(spark, tables_dir))
 
 
+def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return categorize.rule_coverage(T.ledger_rows(spark, tables_dir), T.category_rules(spark, tables_dir))
+
+
+def unanswered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted statement lines with no recorded model reply; the ingest would
+    store them with a null category."""
+    norm = normalize_statements(spark, tables_dir)
+    answered = T.category_replies(spark, tables_dir).select("file_id", "line_no").distinct()
+    return norm.join(answered, ["file_id", "line_no"], "left_anti").select("file_id", "line_no", "MonthYear", "Description")
+
+
 def categorize_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ledger row categorised through the model backend; the offline
     keyword model built from the rule table answers in place of a remote
