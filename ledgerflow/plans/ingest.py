@@ -50,6 +50,15 @@ def recorded_replies(replies: DataFrame) -> Categorizer:
     return lambda rows: with_categories(rows, replies)
 
 
+def rule_categorizer(rules: DataFrame) -> Categorizer:
+    """An offline categoriser: the ordered keyword rules, Miscellaneous otherwise."""
+    from ledgerflow.operators.categorize import load_rules, rule_match
+    from ledgerflow.schema import FALLBACK_LABEL
+
+    compiled = load_rules(rules)
+    return lambda rows: rows.withColumn("Category", rule_match(compiled, "category", FALLBACK_LABEL))
+
+
 def check_sources(spark: SparkSession, files: DataFrame, sources=SOURCES) -> DataFrame:
     """Raise IngestError when an expected folder lists no file at all."""
     checked = source_check(spark, files, sources)
