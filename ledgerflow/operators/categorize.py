@@ -25,19 +25,28 @@ INSTRUCTION = (
 PROMPT_PREFIX = "Transaction: "
 
 
-def transaction_text(fields: DataFrame) -> DataFrame:
-    """The five classifier fields as 'Name: value' lines; null values read 'NaN'."""
+def text_expr(fields=CANONICAL_COLUMNS) -> Column:
+    """The classifier fields as 'Name: value' lines; null values read 'NaN' and
+    amounts have exactly two decimals."""
     parts = []
-    for c in CANONICAL_COLUMNS:
+    for c in fields:
         value = amount_text(F.col(c)) if c == "Amount" else F.col(c)
         parts.append(F.concat(F.lit(f"{c}: "), F.coalesce(value, F.lit("NaN"))))
-    return fields.select("file_id", "line_no", F.concat_ws("\n", *parts).alias("text"))
+    return F.concat_ws("\n", *parts)
+
+
+def prompt_expr(fields=CANONICAL_COLUMNS) -> Column:
+    """The user message sent to the model: 'Transaction: ' and the field text."""
+    return F.concat(F.lit(PROMPT_PREFIX), text_expr(fields))
+
+
+def transaction_text(fields: DataFrame) -> DataFrame:
+    return fields.select("file_id", "line_no", text_expr().alias("text"))
 
 
 def category_prompt(fields: DataFrame) -> DataFrame:
     """The user message sent to the model for each line."""
-    text = transaction_text(fields)
-    return text.select("file_id", "line_no", F.concat(F.lit(PROMPT_PREFIX), F.col("text")).alias("prompt"))
+    return fields.select("file_id", "line_no", prompt_expr().alias("prompt"))
 
 
 def distinct_prompts(fields: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.categorize import INSTRUCTION, PROMPT_PREFIX, reply_category
+from ledgerflow.operators.categorize import INSTRUCTION, PROMPT_PREFIX, prompt_expr, reply_category
 from ledgerflow.runtime import new_work_dir
 from ledgerflow.schema import CANONICAL_COLUMNS, FALLBACK_LABEL
 
@@ -42,16 +42,6 @@ def _ask_udf(factory: ModelFactory, instruction: str):
     return ask.asNondeterministic()
 
 
-def prompt_column(fields=CANONICAL_COLUMNS):
-    from ledgerflow.functions.money import amount_text
-
-    parts = []
-    for c in fields:
-        value = amount_text(F.col(c)) if c == "Amount" else F.col(c)
-        parts.append(F.concat(F.lit(f"{c}: "), F.coalesce(value, F.lit("NaN"))))
-    return F.concat(F.lit(PROMPT_PREFIX), F.concat_ws("\n", *parts))
-
-
 def categorize_with_model(
     rows: DataFrame,
     factory: ModelFactory,
@@ -61,7 +51,7 @@ def categorize_with_model(
 ) -> DataFrame:
     """rows plus Category (cleaned reply or 'Error: <message>') and failed."""
     spark = rows.sparkSession
-    with_prompt = rows.withColumn("_prompt", prompt_column(fields))
+    with_prompt = rows.withColumn("_prompt", prompt_expr(fields))
     asked = with_prompt.select("_prompt").distinct().withColumn("_a", _ask_udf(factory, instruction)(F.col("_prompt")))
     path = answers_dir or new_work_dir(spark, "model-answers")
     asked.select("_prompt", "_a.reply", "_a.error").write.parquet(path)

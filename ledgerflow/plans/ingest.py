@@ -112,6 +112,11 @@ def ingest_statements(
         .filter(F.col("ingest_commit") == commit_id)
         .select(*[f.name for f in INGESTED_SCHEMA.fields])
     )
+    # The ledger rows themselves record which files a run committed (a restart
+    # reads them back); this per-commit list is the readable record of it.
+    appended.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")).withColumns(
+        {"run_id": F.lit(run_id), "commit_id": F.lit(commit_id)}
+    ).write.mode("overwrite").parquet(f"{report_dir}/committed_files")
     return IngestResult(run_id, commit_id, appended, problems, skipped, report_dir)
 
 

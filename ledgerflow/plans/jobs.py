@@ -189,7 +189,11 @@ def learned_categorizer(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = learn.train_categorizer(ledger, corrections)
     if trained.model is not None:
         path = new_work_dir(spark, "category-model")
-        trained.model.write().overwrite().save(path)
+        trained.model.write().overwrite().save(f"{path}/model")
+        spark.createDataFrame(
+            [(trained.accuracy, trained.baseline, trained.train_rows, trained.test_rows)],
+            "accuracy double, majority_baseline double, train_rows long, test_rows long",
+        ).write.parquet(f"{path}/held_out_metrics")
         log.info(
             "saved category model to %s; held-out accuracy %.4f (majority baseline %.4f)",
             path,
