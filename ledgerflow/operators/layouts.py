@@ -70,6 +70,7 @@ def source_check(spark: SparkSession, files: DataFrame, sources=SOURCES) -> Data
     """One row per expected source with its file count; ok is false for an empty one."""
     counts = statement_manifest(files, sources).groupBy("source").agg(F.count(F.lit(1)).alias("files"))
     expected = spark.createDataFrame([(s,) for s in sources], "source string")
+    # counts holds at most one row per expected source.
     return (
         expected.join(F.broadcast(counts), "source", "left")
         .select("source", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"))

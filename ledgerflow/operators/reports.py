@@ -233,6 +233,7 @@ def approx_distinct_merchants_by_month(ledger: DataFrame, exact_below: int = 100
     rows = _dated_card_debits(ledger).filter(F.col("Description").isNotNull())
     rows = rows.select("month", merchant_key(F.col("Description")).alias("merchant"))
     approx = rows.groupBy("month").agg(F.approx_count_distinct("merchant", 0.01).alias("approx"))
+    # At most one row per calendar month (years 1 to 9999), so it broadcasts.
     small = approx.filter(F.col("approx") < exact_below).select("month")
     exact = (
         rows.join(F.broadcast(small), "month", "left_semi")

@@ -33,8 +33,10 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
 
     The copies are identical, so a distinct over all columns keeps one; unlike
     keeping the first row per key, it needs no array in an aggregation
-    buffer and runs as a hash aggregate."""
-    return lines.distinct()
+    buffer and runs as a hash aggregate.  Partitioning by (file_id, line_no)
+    first lets that distinct and any later join or aggregate on the same
+    keys (such as attaching model replies) share one shuffle."""
+    return lines.repartition("file_id", "line_no").distinct()
 
 
 def cell_at(pos: Column) -> Column:

@@ -262,9 +262,11 @@ def monthly_expense_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     the series and reported in the log."""
     ledger = _ledger(spark, tables_dir)
     totals = reports.monthly_expense(ledger)
-    bad = reports.unparsable_labels(totals).select("MonthYear").limit(20).collect()
-    if bad:
-        log.warning("labels that are not months, left out of the series: %s", [r["MonthYear"] for r in bad])
+    report = new_work_dir(spark, "unparsable-labels")
+    reports.unparsable_labels(totals).write.parquet(report)
+    n_bad = spark.read.parquet(report).count()
+    if n_bad:
+        log.warning("%d statement labels are not months and are left out of the series (see %s)", n_bad, report)
     return reports.months_in_order(totals)
 
 

@@ -7,13 +7,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 log = logging.getLogger("ledgerflow")
 
-# A side joined by broadcast must be proven to hold at most this many rows.
-# Per-file and per-layout tables stay far below it; beyond it the join
-# shuffles both sides and adaptive execution splits skewed keys.
+# A side joined by broadcast must be proven to hold at most this many rows
+# (see rows_at_most).  Per-file tables stay far below it; beyond it joins
+# shuffle both sides and adaptive execution splits skewed keys.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -60,13 +59,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def rows_at_most(df: DataFrame, limit: int) -> bool:
     """True when df holds at most `limit` rows; reads no more than limit + 1."""
     return df.limit(limit + 1).count() <= limit
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join `small` to `big`, broadcasting it only when its row count is proven
-    under `limit`; otherwise a shuffle join that adaptive execution can
-    re-plan and de-skew at run time."""
-    if rows_at_most(small, limit):
-        return big.join(F.broadcast(small), on, how)
-    log.info("join side above %d rows; using a shuffle join", limit)
-    return big.join(small, on, how)
