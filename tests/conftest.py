@@ -4,18 +4,15 @@ import tempfile
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
+HERE = os.path.dirname(os.path.abspath(__file__))
+ROOT = os.path.dirname(HERE)
+for path in (ROOT, HERE):
+    if path not in sys.path:
+        sys.path.insert(0, path)
 # Python workers import the package too (model UDFs, streaming batches).
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 
-def data_dir() -> str:
-    """The folder holding sf0.001, sf0.01 and sf0.1, named by TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -35,13 +32,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def tables_dir():
-    return os.path.join(data_dir(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def small_tables_dir():
-    return os.path.join(data_dir(), "sf0.001")

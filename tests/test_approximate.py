@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.functions.months import parse_month
 from ledgerflow.functions.text import merchant_key
 from ledgerflow.operators.reports import (

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.__main__ import main
 from ledgerflow.runtime import new_work_dir
 from test_landing_golden import STATEMENTS, write_landing

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.operators.learn import train_categorizer
 from ledgerflow.schema import LABELS
 from ledgerflow.sources import tables as T

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.operators.categorize import apply_category_corrections as merged_view
 from ledgerflow.plans import maintenance
 from ledgerflow.plans.ledger import Ledger, seed_ledger

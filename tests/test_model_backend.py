@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.operators.categorize import load_rules, rule_categorize
 from ledgerflow.operators.model import KeywordModel, categorize_with_model
 from ledgerflow.runtime import new_work_dir

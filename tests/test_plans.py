@@ -3,7 +3,7 @@ partial aggregation, and the group limit before the top-k shuffle."""
 
 import os
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.operators import reports
 from ledgerflow.operators.statements import normalize_statements
 from ledgerflow.sources import tables as T

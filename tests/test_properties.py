@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.operators.categorize import attach_model_replies
 from ledgerflow.operators.reports import monthly_expense, scan_transactions
 from ledgerflow.operators.statements import normalize_statements

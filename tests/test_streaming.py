@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow.operators.reports import monthly_expense
 from ledgerflow.operators.statements import normalize_statements
 from ledgerflow.plans.ingest import ingest_statements, recorded_replies
