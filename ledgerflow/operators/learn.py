@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +70,15 @@ class TrainedCategorizer:
         feats = ledger.select("txn_id", feature_tokens().alias("tokens"))
         return self.model.transform(feats).select("txn_id", F.col("predicted").alias("Category"))
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """rows with the predicted label and its probability, computed row by
+        row inside the model's JVM transform."""
+        feats = rows.withColumn("tokens", feature_tokens())
+        scored = self.model.transform(feats)
+        return scored.withColumn("confidence", F.array_max(vector_to_array("probability"))).drop(
+            "tokens", "features", "rawPrediction", "probability", "p"
+        )
+
 
 def labelled_rows(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """Ledger rows with a winning correction that is one of the 15 labels."""
@@ -111,3 +121,23 @@ def learned_categorizer(ledger: DataFrame, corrections: DataFrame, model_path: s
     if model_path and trained.model is not None:
         trained.model.write().overwrite().save(model_path)
     return trained.predict(ledger)
+
+
+def correction_backlog(
+    ledger: DataFrame, corrections: DataFrame, min_confidence: float = 0.9, seed: int = 7
+) -> DataFrame:
+    """Ledger rows nobody has corrected yet whose stored category differs from
+    the learned categoriser's label while the model gives that label at least
+    min_confidence: the rows most worth a person's review.  A null stored
+    category counts as differing."""
+    columns = ["txn_id", "MonthYear", "Description", "Category"]
+    trained = train_categorizer(ledger, corrections, seed)
+    reviewed = winning_corrections(corrections).select("txn_id")
+    open_rows = ledger.join(reviewed, "txn_id", "left_anti")
+    if trained.model is None:
+        # No corrections to learn from: nothing can be suggested.
+        none = open_rows.filter(F.lit(False))
+        return none.select(*columns, F.lit(None).cast("string").alias("suggested"), F.lit(None).cast("double").alias("confidence"))
+    scored = trained.score(open_rows)
+    confident = (F.col("confidence") >= min_confidence) & ~F.col("Category").eqNullSafe(F.col("predicted"))
+    return scored.filter(confident).select(*columns, F.col("predicted").alias("suggested"), "confidence")

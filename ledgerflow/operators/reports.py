@@ -246,6 +246,45 @@ def approx_distinct_merchants_by_month(ledger: DataFrame, exact_below: int = 100
     )
 
 
+def category_drift_by_month(ledger: DataFrame) -> DataFrame:
+    """Each category's share of the month's card spending next to its share in
+    the calendar month before, to spot a categoriser that drifts.
+
+    A row exists for every month with card spending and every category (null
+    included) spent on in that month or the month before; a category absent
+    from one of the two months has share 0 there.  previous_share is null when
+    the month before has no card spending.  Every debit counts once for its own
+    month and once, as the previous total, for the next month, so one scan and
+    one aggregate give both; the month totals reuse that aggregate's shuffle."""
+    rows = _dated_card_debits(ledger).filter(F.col("Amount").isNotNull())
+    mag = F.abs("Amount")
+    none = F.lit(None).cast(rows.schema["Amount"].dataType)
+    both_months = F.array(
+        F.struct(F.col("month").alias("month"), mag.alias("total"), none.alias("prev_total")),
+        F.struct(F.add_months("month", 1).alias("month"), none.alias("total"), mag.alias("prev_total")),
+    )
+    pairs = rows.select("Category", F.inline(both_months))
+    both = pairs.groupBy("month", "Category").agg(F.sum("total").alias("total"), F.sum("prev_total").alias("prev_total"))
+    months = both.groupBy("month").agg(
+        F.sum("total").alias("month_total"), F.sum("prev_total").alias("prev_month_total")
+    )
+    # A month with no card debits of its own has a null total and is left out.
+    # At most one row per calendar month remains, so it broadcasts.
+    months = months.filter(F.col("month_total").isNotNull())
+    joined = both.join(F.broadcast(months), "month")
+    total = F.coalesce("total", F.lit(0)).cast("double")
+    share = F.when(F.col("month_total") != 0, total / F.col("month_total").cast("double"))
+    prev = F.coalesce("prev_total", F.lit(0)).cast("double")
+    previous_share = F.when(F.col("prev_month_total") != 0, prev / F.col("prev_month_total").cast("double"))
+    return joined.select(
+        "month",
+        "Category",
+        total.alias("total"),
+        share.alias("share"),
+        previous_share.alias("previous_share"),
+        (share - previous_share).alias("change"),
+    )
+
 # -- reference SQL (DuckDB), an independent statement of the results above --------
 
 _MONTHS_SQL = "['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october', 'november', 'december']"
@@ -357,3 +396,18 @@ LATE_TRANSACTIONS_SQL = f"""
 WITH r AS (SELECT txn_id, {month_sql('MonthYear')} AS month, {_iso_sql('Date')} AS txn_date FROM ledger_rows)
 SELECT txn_id, month, txn_date, CAST(month - txn_date AS INTEGER) AS days_before
 FROM r WHERE month IS NOT NULL AND txn_date IS NOT NULL AND date_trunc('month', txn_date) <> month"""
+
+CATEGORY_DRIFT_BY_MONTH_SQL = f"""
+WITH per AS (SELECT month, Category, sum(abs(Amount)) AS total FROM ({_DATED}) WHERE Amount IS NOT NULL GROUP BY 1, 2),
+mt AS (SELECT month, sum(total) AS month_total FROM per GROUP BY 1),
+keys AS (SELECT month, Category FROM per UNION SELECT CAST(month + INTERVAL 1 MONTH AS DATE), Category FROM per),
+r AS (
+  SELECT k.month, k.Category, CAST(coalesce(c.total, 0) AS DOUBLE) AS total,
+         CASE WHEN m.month_total <> 0 THEN CAST(coalesce(c.total, 0) AS DOUBLE) / CAST(m.month_total AS DOUBLE) END AS share,
+         CASE WHEN pm.month_total <> 0 THEN CAST(coalesce(p.total, 0) AS DOUBLE) / CAST(pm.month_total AS DOUBLE) END AS previous_share
+  FROM keys k
+  JOIN mt m ON m.month = k.month
+  LEFT JOIN per c ON c.month = k.month AND c.Category IS NOT DISTINCT FROM k.Category
+  LEFT JOIN per p ON p.month = CAST(k.month - INTERVAL 1 MONTH AS DATE) AND p.Category IS NOT DISTINCT FROM k.Category
+  LEFT JOIN mt pm ON pm.month = CAST(k.month - INTERVAL 1 MONTH AS DATE))
+SELECT month, Category, total, share, previous_share, share - previous_share AS change FROM r"""

@@ -203,6 +203,11 @@ def learned_categorizer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trained.predict(ledger)
 
 
+def correction_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncorrected rows the learned categoriser confidently labels otherwise."""
+    return learn.correction_backlog(T.ledger_rows(spark, tables_dir), T.category_corrections(spark, tables_dir))
+
+
 def category_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categorize.category_model_evaluation(
         T.ledger_rows(spark, tables_dir), T.category_corrections(spark, tables_dir)
@@ -274,6 +279,10 @@ def monthly_spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.monthly_spend_by_category(_ledger(spark, tables_dir))
 
 
+def category_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_drift_by_month(_ledger(spark, tables_dir))
+
+
 def monthly_spend_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_spend_by_account(_ledger(spark, tables_dir))
 

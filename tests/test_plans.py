@@ -48,3 +48,19 @@ def test_aggregates_are_partial_and_hash_based(spark):
 def test_top_k_limits_rows_before_the_shuffle(spark):
     text = formatted(reports.largest_debits_per_month(ledger(spark)))
     assert "WindowGroupLimit" in text
+
+
+def test_category_drift_reads_the_ledger_once(spark):
+    from io import StringIO
+    import contextlib
+
+    df = reports.category_drift_by_month(ledger(spark))
+    df.collect()
+    buf = StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    final = buf.getvalue().split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in final
+    # The month totals reuse the shuffle of the per-category aggregate.
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
