@@ -6,7 +6,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.reports import monthly_expense, monthly_expense_series
+from ledgerflow.operators.reports import category_drift_by_month, monthly_expense, monthly_expense_series
 from ledgerflow.operators.statements import StatementSet
 from ledgerflow.schema import LEDGER_SCHEMA
 from ledgerflow.sources.landing import read_landing
@@ -112,3 +112,42 @@ def test_spending_rules(spark):
         (None, 2.0),
     ]
     assert [r["position"] for r in series] == [1, 2, 3, 4]
+
+
+def spend(label, amount, category, kind="Debit", acct="Credit Card"):
+    return (label, "2024-01-05", "shop", None, kind, None if amount is None else decimal.Decimal(amount), acct, "Card", category)
+
+
+def test_category_drift_rules(spark):
+    data = ledger(
+        spark,
+        [
+            spend("January 2024", "-30.00", "Groceries"),
+            spend("January 2024", "10.00", "Shopping"),
+            spend("January 2024", "10.00", None),
+            spend("January 2024", "99.00", "Groceries", acct="Chequing"),
+            spend("January 2024", "99.00", "Groceries", kind="Credit"),
+            spend("January 2024", None, "Travel"),
+            spend("February 2024", "20.00", "Groceries"),
+            spend("Last 30 days", "50.00", "Shopping"),
+            spend("April 2024", "0.00", "Travel"),
+            spend("May 2024", "5.00", "Travel"),
+        ],
+    )
+    got = {
+        (r["month"].isoformat(), r["Category"]): (r["total"], r["share"], r["previous_share"], r["change"])
+        for r in category_drift_by_month(data).collect()
+    }
+    a = pytest.approx
+    assert got == {
+        ("2024-01-01", "Groceries"): (30.0, a(0.6), None, None),
+        ("2024-01-01", "Shopping"): (10.0, a(0.2), None, None),
+        ("2024-01-01", None): (10.0, a(0.2), None, None),
+        ("2024-02-01", "Groceries"): (20.0, 1.0, a(0.6), a(0.4)),
+        ("2024-02-01", "Shopping"): (0.0, 0.0, a(0.2), a(-0.2)),
+        ("2024-02-01", None): (0.0, 0.0, a(0.2), a(-0.2)),
+        # March has no card spending, so February's categories are not carried into it;
+        # April's total is zero, so neither April nor May has a share against it.
+        ("2024-04-01", "Travel"): (0.0, None, None, None),
+        ("2024-05-01", "Travel"): (5.0, 1.0, None, None),
+    }
