@@ -107,3 +107,50 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
         total *= _FACTOR
         total += words[k : k + n]
     return mix(total)
+
+
+NOT_SPACE = SPACED_WORDS != 0
+NOT_SPACE[0] = True
+
+
+def as_words(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow column of the texts that lie end to end in data."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
+
+
+def distinct_words(column, fold: np.ndarray | None = None) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The texts as runs of words: a number for each word, the distinct words
+    these number, and each text's first word (plus the number of words).
+
+    fold maps bytes and gives 0 for separators; without it, words are the runs
+    between white space."""
+    data, offsets = text_bytes(column)
+    if fold is None:
+        is_word = NOT_SPACE[data]
+    else:
+        data = fold[data]
+        is_word = data != 0
+    starts, ends, first = word_spans(data, offsets, is_word)
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    coded = as_words(data[is_word], bounds).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary, first
+
+
+def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """values[start:start + length] of every run, end to end."""
+    ends = np.cumsum(lengths)
+    shift = np.repeat(starts - (ends - lengths), lengths)
+    return values[shift + np.arange(len(shift))]
+
+
+def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of values[bounds[i]:bounds[i + 1]] for every i; 0 for no values."""
+    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow binary column of the byte strings data[bounds[i]:bounds[i + 1]]."""
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    ).cast(pa.binary())

@@ -19,33 +19,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import simple8b
 from ledgerflow.llm.session import partitions, table
-from ledgerflow.llm.textbytes import WHITE_SPACE, text_bytes, word_spans
+from ledgerflow.llm.textbytes import binaries, distinct_words, gather_runs
 from ledgerflow.runtime import new_work_dir
 
 _WORDS_PER_CALL = 256
 
 
-def distinct_words(column) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The texts as runs of non-space words: a number for each word, the distinct
-    words these number, and each text's first word."""
-    data, offsets = text_bytes(column)
-    spaces = np.zeros(256, bool)
-    spaces[np.frombuffer(WHITE_SPACE, np.uint8)] = True
-    is_word = ~spaces[data]
-    starts, ends, first = word_spans(data, offsets, is_word)
-    bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[is_word]))
-    coded = words.dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary, first
-
-
-def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """values[start:start + length] of every run, end to end."""
-    ends = np.cumsum(lengths)
-    shift = np.repeat(starts - (ends - lengths), lengths)
-    return values[shift + np.arange(len(shift))]
-
-
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space, by encoding each
     distinct word of a batch once.  Such a tokenizer never joins what white space
@@ -99,10 +78,6 @@ class WordTokenizer:
 
 
 
-def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]).cast(pa.binary())
-
-
 def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int) -> None:
     """Encode docs (doc_id, text) and write a token store at path.
 
@@ -119,13 +94,13 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int)
             start = np.append(blocks, len(words))[first]
             blocks = blocks - np.repeat(start[:-1], np.diff(first))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds)), _binaries(words.view(np.uint8), start * 8), _binaries(blocks.astype("<u4").view(np.uint8), first * 4)],
+                [batch.column("doc_id"), pa.array(np.diff(bounds)), binaries(words.view(np.uint8), start * 8), binaries(blocks.astype("<u4").view(np.uint8), first * 4)],
                 ["doc_id", "n_tokens", "words", "blocks"],
             )
 
-    coded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, n_tokens bigint, words binary, blocks binary")
-    parts = partitions(docs.sparkSession)
-    coded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").withColumn("file", F.spark_partition_id()).withColumn(
+    # Ranges are found from the ids alone, so each text is encoded once.
+    ordered = docs.select("doc_id", "text").repartitionByRange(partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(encode, "doc_id bigint, n_tokens bigint, words binary, blocks binary").withColumn("file", F.spark_partition_id()).withColumn(
         "place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     ).write.parquet(path)
 
