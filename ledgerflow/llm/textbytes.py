@@ -8,6 +8,7 @@ operations, so no Python code runs per word.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,17 @@ def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pieces_of(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about `limit` bytes of text, one row at least."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def byte_table(separators: bytes) -> np.ndarray:
     """A 256-entry table that maps separators to 0 and A-Z to lower case."""
     table = np.arange(256, dtype=np.uint8)
