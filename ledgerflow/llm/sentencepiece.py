@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerflow.llm.session import table
 from ledgerflow.llm.textbytes import pieces_of
@@ -170,7 +171,7 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
             ids = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *coded]))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
-    return kept.mapInArrow(encode, kept.schema.add("ids", "array<int>"))
+    return kept.mapInArrow(encode, kept.schema.add("ids", ArrayType(IntegerType())))
 
 
 def decode_pieces(coded: DataFrame, transducer: PieceTransducer) -> DataFrame:

@@ -148,6 +148,18 @@ def distinct_words(column, fold: np.ndarray | None = None) -> tuple[np.ndarray,
     return coded.indices.to_numpy(), coded.dictionary, first
 
 
+def distinct(ordered: np.ndarray) -> np.ndarray:
+    """The sorted values, each once."""
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
+
+
+def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value is among the sorted ones."""
+    if len(ordered) == 0:
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """values[start:start + length] of every run, end to end."""
     ends = np.cumsum(lengths)
