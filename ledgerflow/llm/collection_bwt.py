@@ -17,18 +17,18 @@ def suffix_order(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.
 
     String i is data[bounds[i]:bounds[i + 1]].
     """
+    bounds = bounds.astype(np.int32)
     ends = bounds[1:]
-    sizes = np.diff(bounds)
     padded = np.concatenate([np.zeros(1, np.uint8), data])
-    start = ends.copy()  # of each suffix in the collection; at first all are empty
-    string = np.arange(len(ends), dtype=np.int32)
-    for _ in range(int(sizes.max(initial=0))):
+    start = ends  # of each suffix in the collection; at first all are empty
+    string = every = np.arange(len(ends), dtype=np.int32)
+    for _ in range(int(np.diff(bounds).max(initial=0))):
         more = start > bounds[string]
         begun, owner = start[more], string[more]
         order = np.argsort(padded[begun], kind="stable")  # the transform: the symbol before each suffix
         # Empty suffixes stay in front; all others are those of the last round, one symbol longer.
-        start = np.concatenate([ends, begun[order] - 1])
-        string = np.concatenate([np.arange(len(ends), dtype=np.int32), owner[order]])
+        start = np.concatenate([ends, begun[order] - np.int32(1)])
+        string = np.concatenate([every, owner[order]])
     found = start[ends[string] - start >= length]
     return found, common_prefixes(data, found, length)
 

@@ -24,6 +24,8 @@ from ledgerflow.llm.textbytes import binaries, contains, distinct, eight_bytes,
 from ledgerflow.runtime import new_work_dir
 
 LENGTH = 50
+# Segments put in order together; those of one anchor are never parted.
+COLLECTION = 4000
 # Bytes that pick an anchor.
 GRAM = 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -150,15 +152,28 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def first_holders(found: pa.Table) -> pa.Table:
         """For each segment, stretches of run starts with the first document that holds these runs."""
+        found = found.take(pa.array(np.argsort(found.column("code").to_numpy(), kind="stable")))
         data, bounds = text_bytes_of(found.column("segment"))
-        places, common = suffix_order(data, bounds, length)
-        group = np.flatnonzero(common == 0)
-        string = np.searchsorted(bounds, places, "right") - 1
-        holder = found.column("first").to_numpy()
-        least = np.zeros(len(data), np.int64)
-        if len(places):
-            least[places] = np.repeat(np.minimum.reduceat(holder[string], group), np.diff(np.append(group, len(places))))
-        places = np.sort(places)
+        code, holder = found.column("code").to_numpy(), found.column("first").to_numpy()
+        head = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+        # Every run of a segment has the same holder, unless other segments share the anchor.
+        least = np.repeat(holder, np.diff(bounds))
+        several = np.diff(np.append(head, len(code))) > 1
+        chosen, group = np.flatnonzero(np.repeat(several, np.diff(np.append(head, len(code))))), np.repeat(np.arange(len(head)), np.diff(np.append(head, len(code))))
+        cuts = np.searchsorted(group[chosen], group[chosen][::COLLECTION]) if len(chosen) else np.zeros(0, np.int64)
+        for low, high in zip(cuts, [*cuts[1:], len(chosen)]):
+            own = chosen[low:high]
+            size = np.diff(bounds)[own]
+            part = np.concatenate([[0], np.cumsum(size)])
+            bytes_ = gather_runs(data, bounds[own], size)
+            places, common = suffix_order(bytes_, part, length)
+            if len(places):
+                first = np.flatnonzero(common == 0)
+                string = np.searchsorted(part, places, "right") - 1
+                same = np.minimum.reduceat(holder[own][string], first)
+                least[bounds[own][string] + places - part[string]] = np.repeat(same, np.diff(np.append(first, len(places))))
+        starts = np.diff(bounds) - length + 1
+        places = gather_runs(np.arange(len(data)), bounds[:-1], starts)
         string = np.searchsorted(bounds, places, "right") - 1
         value = least[places]
         new = np.ones(len(places), bool)
