@@ -10,22 +10,23 @@ document that holds them.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.blocks import block_of, in_blocks, single_blocks
 from ledgerflow.llm.collection_bwt import suffix_order
 from ledgerflow.llm.session import partitions, stored, table
 from ledgerflow.llm.textbytes import binaries, contains, distinct, eight_bytes, gather_runs, mix, pieces_of, text_bytes
-from ledgerflow.runtime import new_work_dir
 
 LENGTH = 50
 # Segments put in order together; those of one anchor are never parted.
 COLLECTION = 4000
+# Blocks of documents for each part of a shuffle, which evens out their sizes.
+BLOCKS = 4
 # Bytes that pick an anchor.
 GRAM = 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -61,30 +62,6 @@ def _codes(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes & _LOW) % np.uint64(parts) << np.uint64(32) | hashes >> np.uint64(32)
 
 
-def _single_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cuts = np.flatnonzero(np.diff(batch.column("_block").to_numpy())) + 1
-        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
-def _block(doc_id: str, parts: int) -> Column:
-    """A document's block; each part has a few, which evens out their sizes."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(4 * parts)).cast("int")
-
-
-def _in_blocks(docs: DataFrame, parts: int) -> DataFrame:
-    """docs, stored by block, so that later steps by block don't move them again."""
-    spark = docs.sparkSession
-    name = f"blocks_{uuid.uuid4().hex}"
-    blocked = docs.withColumn("_block", _block("doc_id", parts))
-    blocked.repartition(parts, "_block").write.bucketBy(parts, "_block").sortBy("_block").option("path", new_work_dir(spark, "blocks")).option("compression", "zstd").saveAsTable(name)
-    found = spark.table(name)
-    found.schema  # resolves the files before the name goes; they stay
-    spark.sql(f"DROP TABLE {name}")
-    return found
-
-
 def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """docs with n_bytes, n_removed, n_spans and kept (the bytes that stay).
 
@@ -95,11 +72,11 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Other columns stay; ones named like the results are replaced.
     """
     parts = partitions(docs.sparkSession)
-    blocks = _in_blocks(docs.drop("n_bytes", "n_removed", "n_spans", "kept"), parts)
+    blocks = in_blocks(docs.drop("n_bytes", "n_removed", "n_spans", "kept"), parts, BLOCKS * parts)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The anchors of the texts by part; one that several texts share comes twice."""
-        for batch in pieces_of(_single_blocks(batches)):
+        for batch in pieces_of(single_blocks(batches)):
             data, offsets = text_bytes(batch.column("text"))
             place, _, hashes = _anchors(data, offsets, length)
             if len(place) == 0:
@@ -188,7 +165,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     holders = different.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts))).groupBy("part").applyInArrow(
         first_holders, "key bigint, key2 int, shift bigint, size bigint, holder bigint")
     spans = segments.select("doc", "start", "key", "key2").join(holders, ["key", "key2"]).where("holder < doc").select(
-        _block("doc", parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
+        block_of("doc", BLOCKS * parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
 
     schema = blocks.drop("_block").schema
     for name in ("n_bytes", "n_removed", "n_spans"):

@@ -11,6 +11,7 @@ in one sweep, and its ids are those of the original encoder.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -191,9 +192,9 @@ def read_model(path: str) -> PieceTransducer:
         return PieceTransducer(f.read())
 
 
-def document_pieces(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
+def document_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
-    transducer = read_model(model)
+    transducer = read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coded = encode_pieces(table(spark, tables_dir, "documents", "doc_id", "text"), transducer)
     return decode_pieces(coded, transducer).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")
