@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.session import table
+from ledgerflow.llm.session import table, widened
 from ledgerflow.llm.textbytes import distinct_words, mix, run_sums
 
 ORDER = 4
@@ -192,10 +192,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             new = [pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0)), pa.array(lowest, mask=~letters), pa.array(letters & (lowest <= models.limit))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *added])
 
-    schema = kept.schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
-    return kept.mapInArrow(identify, schema)
+    return kept.mapInArrow(identify, widened(kept, ", ".join(f"{name} {kind}" for name, kind in added.items())))
 
 
 def _checksum(doc_id: str = "doc_id"):

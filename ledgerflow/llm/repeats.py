@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import block_of, in_blocks, single_blocks
 from ledgerflow.llm.collection_bwt import suffix_order
-from ledgerflow.llm.session import partitions, stored, table
+from ledgerflow.llm.session import partitions, stored, table, widened
 from ledgerflow.llm.textbytes import binaries, contains, distinct, eight_bytes, gather_runs, mix, pieces_of, text_bytes
 
 LENGTH = 50
@@ -167,9 +167,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = segments.select("doc", "start", "key", "key2").join(holders, ["key", "key2"]).where("holder < doc").select(
         block_of("doc", BLOCKS * parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
 
-    schema = blocks.drop("_block").schema
-    for name in ("n_bytes", "n_removed", "n_spans"):
-        schema = schema.add(name, "long")
+    result = widened(blocks.drop("_block"), "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
         texts = texts.drop_columns("_block")
@@ -197,7 +195,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             texts = texts.append_column(name, pa.array(value) if isinstance(value, np.ndarray) else value)
         return texts
 
-    return blocks.groupBy("_block").cogroup(spans.groupBy("_block")).applyInArrow(remove, schema.add("kept", "binary"))
+    return blocks.groupBy("_block").cogroup(spans.groupBy("_block")).applyInArrow(remove, result)
 
 
 def text_bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,13 +209,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """docs with repeated passages cut from text.  A character of which a byte
     goes is cut whole, and a document with nothing left goes too, unless it was
     empty before."""
+    columns = docs.columns
     left = mark_repeats(docs, length).where((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if not t.is_valid else k.as_py().decode("utf-8", "ignore") if n else t.as_py()
                      for t, k, n in zip(batch.column("text"), batch.column("kept"), batch.column("n_removed").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in docs.columns], docs.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], columns)
 
     return left.mapInArrow(whole, docs.schema)
 

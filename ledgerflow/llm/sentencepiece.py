@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from ledgerflow.llm.session import table
+from ledgerflow.llm.session import table, widened
 from ledgerflow.llm.textbytes import pieces_of
 
 MARK = "▁"
@@ -172,7 +171,7 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
             ids = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *coded]))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
-    return kept.mapInArrow(encode, kept.schema.add("ids", ArrayType(IntegerType())))
+    return kept.mapInArrow(encode, widened(kept, "ids array<int>"))
 
 
 def decode_pieces(coded: DataFrame, transducer: PieceTransducer) -> DataFrame:
@@ -184,7 +183,7 @@ def decode_pieces(coded: DataFrame, transducer: PieceTransducer) -> DataFrame:
             texts = pa.array([transducer.decode(i.values.to_numpy()) if i.is_valid else "" for i in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
-    return kept.mapInArrow(decode, kept.schema.add("decoded", "string"))
+    return kept.mapInArrow(decode, widened(kept, "decoded string"))
 
 
 def read_model(path: str) -> PieceTransducer:

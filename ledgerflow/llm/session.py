@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.runtime import new_work_dir
 
@@ -24,6 +25,11 @@ def table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> Dat
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def widened(df: DataFrame, columns: str) -> StructType:
+    """The schema of df with more columns, given as DDL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
+
+
 def partitions(spark: SparkSession) -> int:
     """How many parts a shuffle has in this session, which grows with the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
