@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.session import free_shuffles
 from ledgerflow.runtime import new_work_dir
 
 
@@ -28,8 +29,8 @@ def in_blocks(docs: DataFrame, parts: int, blocks: int) -> DataFrame:
     """docs with `_block`, stored so that steps by block don't move the texts again."""
     spark = docs.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
-    blocked = docs.withColumn("_block", block_of("doc_id", blocks))
-    blocked.repartition(parts, "_block").write.bucketBy(parts, "_block").sortBy("_block").option("path", new_work_dir(spark, "blocks")).option("compression", "zstd").saveAsTable(name)
+    docs.withColumn("_block", block_of("doc_id", blocks)).repartition(parts, "_block").write.bucketBy(parts, "_block").sortBy("_block").option("path", new_work_dir(spark, "blocks")).option("compression", "zstd").saveAsTable(name)
+    free_shuffles(spark)
     found = spark.table(name)
     found.schema  # resolves the files before the name goes; they stay
     spark.sql(f"DROP TABLE {name}")

@@ -28,10 +28,10 @@ COLLECTION = 4000
 # Blocks of documents for each part of a shuffle, which evens out their sizes.
 BLOCKS = 4
 # Bytes that pick an anchor.
-GRAM = 20
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+GRAM = 28
+_A = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
-_SEGMENTS = pa.schema({"code": pa.int64(), "doc": pa.int64(), "start": pa.int64(), "segment": pa.binary(), "new": pa.bool_()})
+_SEGMENTS = pa.schema({"code": pa.int64(), "doc": pa.int64(), "start": pa.int64(), "segment": pa.binary(), "first": pa.int64()})
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +42,10 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = eight_bytes(np.concatenate([data, np.zeros(8, np.uint8)]))
     n = len(data) - GRAM + 1
-    hashes = mix(at[:n] * _A + at[8 : n + 8] * _B + at[GRAM - 8 : n + GRAM - 8])
+    hashes = at[:n].copy()
+    for k in [*range(8, GRAM - 8, 8), GRAM - 8]:
+        hashes = hashes * _A + at[k : n + k]
+    hashes = mix(hashes)
     least = (hashes & _LOW) << np.uint64(32) | np.arange(n, dtype=np.uint64)
     width, window = 1, length - GRAM + 1
     while width < window:  # the smallest hash of a growing window
@@ -102,7 +105,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = blocks.select("_block", "text").mapInArrow(ask, "part int, _block int, codes binary").groupBy("part").applyInArrow(answer, "part int, _block int, codes binary")
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        """The segments around shared anchors; each one's bytes come once per slice."""
+        """The segments around shared anchors; `first` names a slice's first document with the segment, once."""
         known = np.sort(np.concatenate([np.zeros(0, np.uint64), *[
             np.frombuffer(c.as_buffer(), "<u4") | np.uint64(p << 32) for p, c in zip(answers.column("part").to_pylist(), answers.column("codes"))]]))
         found = []
@@ -115,17 +118,19 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             size = count + length - 1
             row = np.searchsorted(offsets, place, "right") - 1
             whole = binaries(gather_runs(data, place, size), np.concatenate([[0], np.cumsum(size)])).dictionary_encode()
-            first = np.unique(whole.indices.to_numpy(), return_index=True)[1]
+            kind, first = np.unique(whole.indices.to_numpy(), return_index=True)
+            doc = batch.column("doc_id").to_numpy()[row]
+            holder = np.full(len(kind), np.iinfo(np.int64).max)
+            np.minimum.at(holder, whole.indices.to_numpy(), doc)
             new = np.zeros(len(place), bool)
             new[first] = True
-            doc = batch.column("doc_id").take(pa.array(row))
-            found.append(pa.table({"code": codes.astype(np.int64), "doc": doc, "start": place - offsets[row], "segment": whole.cast(pa.binary()), "new": new}))
+            found.append(pa.table({"code": codes.astype(np.int64), "doc": doc, "start": place - offsets[row], "segment": whole.cast(pa.binary()), "first": pa.array(holder[whole.indices.to_numpy()], mask=~new)}))
         return pa.concat_tables(found) if found else _SEGMENTS.empty_table()
 
     segments = blocks.select("_block", "doc_id", "text").where("doc_id is not null").groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(
-        cut, "code bigint, doc bigint, start bigint, segment binary, new boolean")
-    key = [F.xxhash64("segment").alias("key"), F.hash("segment").alias("key2")]
-    segments = stored(segments.select("code", "doc", "start", *key, F.when(F.col("new"), F.col("segment")).alias("segment")), "segments")
+        cut, "code bigint, doc bigint, start bigint, segment binary, first bigint")
+    # With the anchor's code, a segment's hash names it; its bytes are kept where `first` is set.
+    segments = stored(segments.select("code", F.xxhash64("segment").alias("key"), "doc", "start", "first", F.when(F.col("first").isNotNull(), F.col("segment")).alias("segment")), "segments")
 
     def first_holders(found: pa.Table) -> pa.Table:
         """For each segment, stretches of run starts with the first document that holds these runs."""
@@ -158,13 +163,13 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         head = np.flatnonzero(new)
         string = string[head]
         count = np.diff(np.append(head, len(places)))
-        return pa.table({"key": found.column("key").take(pa.array(string)), "key2": found.column("key2").take(pa.array(string)),
+        return pa.table({"code": code[string], "key": found.column("key").take(pa.array(string)),
                          "shift": places[head] - bounds[string], "size": count + length - 1, "holder": value[head]})
 
-    different = segments.groupBy("code", "key", "key2").agg(F.min("doc").alias("first"), F.max("segment").alias("segment"))
+    different = segments.where("first is not null").groupBy("code", "key").agg(F.min("first").alias("first"), F.max("segment").alias("segment"))
     holders = different.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts))).groupBy("part").applyInArrow(
-        first_holders, "key bigint, key2 int, shift bigint, size bigint, holder bigint")
-    spans = segments.select("doc", "start", "key", "key2").join(holders, ["key", "key2"]).where("holder < doc").select(
+        first_holders, "code bigint, key bigint, shift bigint, size bigint, holder bigint")
+    spans = segments.select("doc", "start", "code", "key").join(holders, ["code", "key"]).where("holder < doc").select(
         block_of("doc", BLOCKS * parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
 
     result = widened(blocks.drop("_block"), "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

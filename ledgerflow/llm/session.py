@@ -16,10 +16,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     a recomputation."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps, which it only does
+    when the driver collects its garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of an exported table; only these are read."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*columns)
