@@ -28,7 +28,7 @@ COLLECTION = 4000
 # Blocks of documents for each part of a shuffle, which evens out their sizes.
 BLOCKS = 4
 # Bytes that pick an anchor.
-GRAM = 28
+GRAM = 20
 _A = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 _SEGMENTS = pa.schema({"code": pa.int64(), "doc": pa.int64(), "start": pa.int64(), "segment": pa.binary(), "first": pa.int64()})
