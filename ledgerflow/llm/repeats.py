@@ -167,8 +167,8 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                          "shift": places[head] - bounds[string], "size": count + length - 1, "holder": value[head]})
 
     different = segments.where("first is not null").groupBy("code", "key").agg(F.min("first").alias("first"), F.max("segment").alias("segment"))
-    holders = different.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts))).groupBy("part").applyInArrow(
-        first_holders, "code bigint, key bigint, shift bigint, size bigint, holder bigint")
+    holders = stored(different.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts))).groupBy("part").applyInArrow(
+        first_holders, "code bigint, key bigint, shift bigint, size bigint, holder bigint"), "holders")
     spans = segments.select("doc", "start", "code", "key").join(holders, ["code", "key"]).where("holder < doc").select(
         block_of("doc", BLOCKS * parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
 
