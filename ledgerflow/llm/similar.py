@@ -52,6 +52,17 @@ def _bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _bitmaps(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
+
+
+def _can_overlap(n: np.ndarray, bits: np.ndarray, other_n: np.ndarray, other_bits: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs of sets can be similar enough: each bit that only one set
+    has stands for a member or more that the other lacks."""
+    most = np.minimum(n - np.bitwise_count(bits & ~other_bits).sum(axis=1, dtype=np.int64), other_n - np.bitwise_count(other_bits & ~bits).sum(axis=1, dtype=np.int64))
+    return most * (100 + percent) >= percent * (n + other_n)
+
+
 def _common_shingles(docs: DataFrame) -> np.ndarray:
     """N-grams that several documents of a slice share, commonest first."""
 
@@ -102,7 +113,7 @@ def _close_pairs(shared: DataFrame, percent: int) -> DataFrame:
         kept = None
         for batch in batches:
             new = [batch.column(c).to_numpy() for c in ("shingle", "n", "doc", "component")]
-            new.append(np.frombuffer(b"".join(batch.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITS // 64))
+            new.append(_bitmaps(batch.column("bitmap")))
             old = len(kept[0]) if kept else 0
             shingle, n, doc, component, bits = [np.concatenate(x) for x in zip(kept, new)] if kept else new
             left, k = np.arange(len(doc)), 1
@@ -112,8 +123,7 @@ def _close_pairs(shared: DataFrame, percent: int) -> DataFrame:
                 left, right = left[near], right[near]
                 test = (right >= old) & (component[left] != component[right])
                 a, b = left[test], right[test]
-                most = np.minimum(n[a] - np.bitwise_count(bits[a] & ~bits[b]).sum(axis=1, dtype=np.int64), n[b] - np.bitwise_count(bits[b] & ~bits[a]).sum(axis=1, dtype=np.int64))
-                passed = most * (100 + percent) >= percent * (n[a] + n[b])
+                passed = _can_overlap(n[a], bits[a], n[b], bits[b], percent)
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])[passed]), pa.array(np.maximum(doc[a], doc[b])[passed])], ["a", "b"])
                 k += 1
             tail = (shingle == shingle[-1:]) & (n * 100 >= n[-1:] * percent)
@@ -122,6 +132,18 @@ def _close_pairs(shared: DataFrame, percent: int) -> DataFrame:
     return shared.repartition(partitions(shared.sparkSession), "shingle").sortWithinPartitions("shingle", "n", "doc").mapInArrow(pairs, "a bigint, b bigint").distinct()
 
 
+def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps leave room for enough overlap."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passed = _can_overlap(batch.column("n").to_numpy(), _bitmaps(batch.column("bits")), batch.column("m").to_numpy(), _bitmaps(batch.column("other")), percent)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(passed))
+
+    maps = described.select("doc_id", "n", "bitmap")
+    return pairs.join(maps.toDF("a", "n", "bits"), "a").join(maps.toDF("b", "m", "other"), "b").mapInArrow(test, "a bigint, b bigint")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough, by exact intersection."""
 
@@ -165,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     shared = stored(firsts.withColumns({"before": F.lag("doc").over(by_size), "before_n": F.lag("n").over(by_size), "after": F.lead("doc").over(by_size)}).where("before is not null or after is not null"), "shared")
 
     neighbours = shared.where(F.col("before_n") * 100 >= F.col("n") * percent).select(F.least("before", "doc").alias("a"), F.greatest("before", "doc").alias("b")).distinct()
-    links = stored(_similar(stored(neighbours, "pairs"), docs, percent), "links")
+    links = stored(_similar(stored(_plausible(neighbours, ours, percent), "pairs"), docs, percent), "links")
     tied = components(links)
 
     named = shared.join(tied.select(F.col("node").alias("doc"), "component"), "doc", "left").select("shingle", "n", "doc", F.coalesce("component", "doc").alias("component"))
