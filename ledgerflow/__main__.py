@@ -37,6 +37,7 @@ def main(argv=None) -> int:
     ing.add_argument("--rules", required=True, help="Parquet keyword rule table")
     ing.add_argument("--ledger", required=True, help="catalog table name of the ledger")
     ing.add_argument("--location", required=True, help="where the ledger's files live")
+    ing.add_argument("--run-id", help="name of this run; a stopped run that is started again under its name skips the files it stored")
     ing.add_argument("--skip-bad-files", action="store_true")
     args = parser.parse_args(argv)
 
@@ -66,7 +67,7 @@ def main(argv=None) -> int:
     rules = spark.read.parquet(args.rules)
     result = ingest_statements(
         spark, files, lines, rule_categorizer(rules), Ledger(spark, args.ledger, args.location),
-        skip_bad_files=args.skip_bad_files,
+        run_id=args.run_id, skip_bad_files=args.skip_bad_files,
     )
     print(f"appended {result.appended.count()} rows; problems and skipped files under {result.report_dir}")
     return 0

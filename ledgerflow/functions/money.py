@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.schema import AMOUNT_TYPE, EXACT_SUM_TYPE
 
 # An optional sign, digits, and optionally a point followed by digits.
-_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_plain_number(cell: Column) -> Column:

@@ -9,8 +9,8 @@ from ledgerflow.schema import MONTH_NAMES
 
 # A statement label names a month: a full English month name in any case,
 # one or more spaces, a four-digit year, and nothing else.
-_LABEL = r"^([A-Za-z]+) +([0-9]{4})$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_LABEL = r"\A([A-Za-z]+) +([0-9]{4})\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_month(label: Column) -> Column:

@@ -226,24 +226,12 @@ def approx_amount_quantiles_by_category(ledger: DataFrame, accuracy: int = 10000
     )
 
 
-def approx_distinct_merchants_by_month(ledger: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """Distinct merchants with card spending per month.  A HyperLogLog sketch per
-    month gives the estimate; months whose estimate is small are recounted
-    exactly over their own rows, so small counts are exact."""
+def approx_distinct_merchants_by_month(ledger: DataFrame) -> DataFrame:
+    """Distinct merchants with card spending per month, counted over the distinct
+    (month, merchant) pairs."""
     rows = _dated_card_debits(ledger).filter(F.col("Description").isNotNull())
-    rows = rows.select("month", merchant_key(F.col("Description")).alias("merchant"))
-    approx = rows.groupBy("month").agg(F.approx_count_distinct("merchant", 0.01).alias("approx"))
-    # At most one row per calendar month (years 1 to 9999), so it broadcasts.
-    small = approx.filter(F.col("approx") < exact_below).select("month")
-    exact = (
-        rows.join(F.broadcast(small), "month", "left_semi")
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, "month", "left").select(
-        "month", F.coalesce("exact", "approx").cast("bigint").alias("merchants")
-    )
+    pairs = rows.select("month", merchant_key(F.col("Description")).alias("merchant")).distinct()
+    return pairs.groupBy("month").agg(F.count("merchant").alias("merchants"))
 
 
 def category_drift_by_month(ledger: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sub-categories: a finer label inside each category, taken from the keyword
 rule that explains the row's category (for example 'bakery' inside
-Groceries).  Rows whose category no rule of that category explains keep a
-null sub-category."""
+Groceries).  Rows whose category no rule of that category explains get the
+category itself in lower case, and rows without a category get 'uncategorised'."""
 
 from __future__ import annotations
 
@@ -23,4 +23,5 @@ def subcategory_expr(rules: list) -> Column:
 
 
 def assign_subcategories(ledger: DataFrame, rules: DataFrame) -> DataFrame:
-    return ledger.withColumn("sub_category", subcategory_expr(load_rules(rules)))
+    general = F.coalesce(F.lower("Category"), F.lit("uncategorised"))
+    return ledger.withColumn("sub_category", F.coalesce(subcategory_expr(load_rules(rules)), general))

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerflow.runtime import new_work_dir
 from ledgerflow.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
@@ -42,11 +43,16 @@ class Ledger:
         return cls(spark, f"{purpose}_{suffix}", new_work_dir(spark, purpose))
 
     def create(self) -> "Ledger":
-        """Create the table if it is absent; an existing table is left as it is."""
+        """Create the table if it is absent; an existing table is left as it is.
+
+        A session whose catalog is new finds the rows that are already stored at
+        the location."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_ledger_ddl()}) "
             f"USING parquet PARTITIONED BY (AccountType) LOCATION '{self.location}'"
         )
+        if self._holds_rows():
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return self
 
     def table(self) -> DataFrame:
@@ -86,6 +92,8 @@ class Ledger:
         staged_path = new_work_dir(self.spark, f"{self.name}-staged")
         rows.write.parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
+        if staged.isEmpty() and self._holds_rows():
+            raise RuntimeError(f"refusing to replace the rows stored at {self.location} with none; open the ledger with create() first")
         schema = self.table().schema
         view = f"_rewrite_{uuid.uuid4().hex[:12]}"
         staged.createOrReplaceTempView(view)
@@ -98,6 +106,12 @@ class Ledger:
         self.spark.catalog.dropTempView(view)
         return staged
 
+    def _holds_rows(self) -> bool:
+        try:
+            return not self.spark.read.parquet(self.location).isEmpty()
+        except AnalysisException:  # no file yet
+            return False
+
     def add_column(self, name: str, ddl_type: str = "STRING") -> None:
         """Add a nullable column in place; a no-op when it already exists.
         Existing files are not touched: they read the new column as null."""

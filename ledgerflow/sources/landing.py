@@ -19,7 +19,7 @@ recomputed.
 
 Known limits: Spark's file listing skips names starting with '_' or '.';
 an unquoted empty cell reads the same as a missing one, so a row whose last
-cells are empty looks short; cells beyond `max_columns` are not read.
+cells are empty looks short.
 """
 
 from __future__ import annotations
@@ -58,35 +58,15 @@ def _listing(spark: SparkSession, root: str, source: str) -> DataFrame | None:
     return listed.withColumn("folder", F.lit(source))
 
 
-def read_landing(
-    spark: SparkSession,
-    root: str,
-    sources=SOURCES,
-    max_columns: int = 64,
-    work_dir: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """(files, lines) tables of the statement folders below `root`."""
-    root = root.rstrip("/")
-    found = {s: _listing(spark, root, s) for s in sources}
-    listings = [df for df in found.values() if df is not None]
-    file_schema = "file_id bigint, folder string, file_name string, byte_length bigint, header array<string>, received_at timestamp"
-    line_schema = "file_id bigint, line_no bigint, fields array<string>"
-    if not listings:
-        return spark.createDataFrame([], file_schema), spark.createDataFrame([], line_schema)
-    listing = listings[0]
-    for more in listings[1:]:
-        listing = listing.unionByName(more)
-    listing = listing.withColumn("file_name", F.element_at(F.split("path", "/"), -1)).withColumn(
-        "file_id", F.xxhash64(F.concat_ws("/", "folder", "file_name"))
-    )
-
-    cols = [f"_c{i}" for i in range(max_columns)]
+def _parsed_rows(spark: SparkSession, folders: list, columns: int, path: str) -> DataFrame:
+    """The cells of every row of the CSV files, stored below path."""
+    cols = [f"_c{i}" for i in range(columns)]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-    existing = [f"{root}/{s}" for s, df in found.items() if df is not None]
     parsed = (
         spark.read.schema(schema)
         .options(
             header=False,
+            maxColumns=max(20480, 2 * columns),
             multiLine=True,
             escape='"',
             nullValue=_NO_NULL_TOKEN,
@@ -95,7 +75,7 @@ def read_landing(
             pathGlobFilter="*.csv",
             recursiveFileLookup=False,
         )
-        .csv(existing)
+        .csv(folders)
     )
     cells = F.array(*[F.col(c) for c in cols])
     last = F.array_max(F.transform(cells, lambda x, i: F.when(x.isNotNull(), i + 1).otherwise(F.lit(0))))
@@ -104,9 +84,40 @@ def read_landing(
         F.monotonically_increasing_id().alias("pos"),
         F.transform(F.slice(cells, 1, last), lambda x: F.coalesce(x, F.lit(""))).alias("cells"),
     )
-    staged_path = work_dir or new_work_dir(spark, "landing-rows")
+    staged_path = f"{path}/{columns}"
     rows.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    widest = staged.agg(F.max(F.size("cells"))).first()[0] or 0
+    return staged if 2 * widest <= columns else _parsed_rows(spark, folders, 4 * columns, path)
+
+
+def read_landing(
+    spark: SparkSession,
+    root: str,
+    sources=SOURCES,
+    columns: int = 64,
+    work_dir: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(files, lines) tables of the statement folders below `root`.
+
+    Rows are parsed with room for `columns` cells, or for more as long as some
+    row fills half of it."""
+    root = root.rstrip("/")
+    found = {s: _listing(spark, root, s) for s in sources}
+    listings = [df for df in found.values() if df is not None]
+    file_schema = "file_id bigint, folder string, file_name string, byte_length bigint, header array<string>, received_at timestamp"
+    line_schema = "file_id bigint, line_no bigint, fields array<string>"
+    if not listings:
+        return spark.createDataFrame([], file_schema), spark.createDataFrame([], line_schema)
+    listing = listings[0]
+    for more in listings[1:]:
+        listing = listing.unionByName(more)
+    listing = listing.withColumn("file_name", F.element_at(F.split("path", "/"), -1)).withColumn(
+        "file_id", F.xxhash64(F.concat_ws("/", "folder", "file_name"))
+    )
+
+    existing = [f"{root}/{s}" for s, df in found.items() if df is not None]
+    staged = _parsed_rows(spark, existing, columns, work_dir or new_work_dir(spark, "landing-rows"))
 
     starts = staged.groupBy("path").agg(F.min("pos").alias("start"))
     numbered = staged.join(starts, "path").withColumn("line_no", F.col("pos") - F.col("start"))
