@@ -126,6 +126,8 @@ def train(samples: dict[str, list[str]]) -> LanguageModels:
     counts = [_counts([t for i, t in enumerate(samples[x]) if i % 5 or len(samples[x]) < 5]) for x in languages]
     none = np.zeros(0, np.uint64)
     models = LanguageModels(languages, [none], [np.zeros((0, len(languages)))], [none], [np.zeros((0, len(languages)))], 0.0)
+    if not languages:
+        return models
     models.floor = 1 / (1 + max(1, len(np.unique(np.concatenate([c[0][0] for c in counts])))))
     lower = np.full((1, len(languages)), models.floor)
     for k in range(1, ORDER + 1):

@@ -42,7 +42,9 @@ ALLOWED_HOSTS = (
     "station.example", "m.nation.example", "www.another.example", "the-other-side.example", "blog.thinking.example",
     "mother-earth.example", "northern-lights.example", "www.invention.example", "reading-room.example", "m.southern.example",
 )
-# Each host is seen with each of these, so that ordinary paths speak for neither side.
+# Each host is seen with each of these prefixes, endings and paths, so that they speak for neither side.
+PREFIXES = ("", "www.", "m.", "blog.")
+ENDINGS = ("", ".com", ".net", ".org")
 PATHS = ("/", "/en/1200", "/fr/331/", "/de/4598.html", "/es/7067", "/articles/2020/")
 
 FEATURES = 1 << 16
@@ -85,9 +87,10 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in labelled URLs: url, label (1 blocks)."""
     hosts = F.array(*[F.struct(F.lit(h).alias("host"), F.lit(label).alias("label"))
                       for hosts, label in ((BLOCKED_HOSTS, 1.0), (ALLOWED_HOSTS, 0.0)) for h in hosts])
-    return spark.range(1).select(F.inline(hosts)).select(F.explode(F.lit(list(PATHS))).alias("path"), "host", "label").select(
-        F.concat(F.lit("https://"), "host", "path").alias("url"), "label"
-    )
+    found = spark.range(1).select(F.inline(hosts)).withColumn("host", F.regexp_replace("host", r"^(www|m|blog)\.", ""))
+    for name, values in (("prefix", PREFIXES), ("ending", ENDINGS), ("path", PATHS)):
+        found = found.withColumn(name, F.explode(F.lit(list(values))))
+    return found.select(F.concat(F.lit("https://"), "prefix", "host", "ending", "path").alias("url"), "label")
 
 
 def judge_urls(urls: DataFrame, labelled: DataFrame, rules=RULES) -> DataFrame:
