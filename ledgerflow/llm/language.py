@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.session import table, widened
-from ledgerflow.llm.textbytes import distinct_words, mix, run_sums
+from ledgerflow.llm.textbytes import distinct_words, mix, pieces_of, run_sums
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -181,7 +181,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     kept = docs.drop(*added)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces_of(batches):
             n = batch.num_rows
             if models.languages:
                 bits, letters = models.cross_entropy(batch.column(batch.schema.get_field_index("text")))
