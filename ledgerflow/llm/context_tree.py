@@ -3,14 +3,18 @@
 Each byte is eight binary decisions.  For every decision, a tree of contexts (the
 0 to DEPTH bytes before) holds how often it went either way in the training
 texts.  A node's Krichevsky-Trofimov estimate is mixed with those of its longer
-contexts by how well each explains the counts below it, so all depths count.
+contexts by how well each explains the counts below it, so all depths count.  A
+context that the training texts don't hold has the estimate of the next shorter one.
 
 Texts are kept in blocks.  A block asks for the probabilities of its own n-grams
-and for the counts of its own words; trees and counts stay spread by key.
+and for the counts of its own words; trees and counts stay spread by key.  The
+trees are parted by their nearest NEAR bytes; the nodes above are few and shared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +22,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import in_blocks
 from ledgerflow.llm.session import partitions, stored, table
-from ledgerflow.llm.textbytes import NOT_SPACE, SPACED_WORDS, pieces_of, run_sums, span_hashes, text_bytes, word_spans
+from ledgerflow.llm.textbytes import NOT_SPACE, SPACED_WORDS, distinct, mix, pieces_of, run_sums, span_hashes, text_bytes, word_spans
 
-DEPTH = 4
+DEPTH = 7  # with the byte itself, an n-gram fills 64 bits
+NEAR = 3
+PIECE = 2 << 20  # bytes of text looked at together
 _END = np.uint64(0)  # stands for the end of a text among the word hashes
 _HALF = np.log(0.5)
 
@@ -53,73 +59,180 @@ def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[head], np.add.reduceat(weights[order], head)
 
 
-def _occurrences(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and how often each occurs in training text."""
-    known, new = np.sort(keys[trained]), np.sort(keys[~trained])
-    parts = []
-    for k, weight in ((known, 1), (new, 0)):
-        head = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])) if len(k) else np.zeros(0, np.int64)
-        parts.append((k[head], np.diff(np.append(head, len(k))) * weight))
-    return _counted(*[np.concatenate(x) for x in zip(*parts)])
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     shift = sum(np.log(x + k) for k in range(6))
     x = x + 6
     return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
 
+# Log gamma of n + 1/2 and of n + 1 for the counts that are common.
+_HALVES, _WHOLES = _log_gamma(np.arange(1 << 16) + 0.5), _log_gamma(np.arange(1 << 16) + 1.0)
+
+
+def _log_gamma_of(counts: np.ndarray, known: np.ndarray, shift: float) -> np.ndarray:
+    found = known[np.minimum(counts, len(known) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(known))
+    found[large] = _log_gamma(counts[large] + shift)
+    return found
+
+
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives the counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-def grow(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The trees of all n-grams that share their last context byte.
-
-    Returns, for each n-gram, the probability of each of its eight decisions from
-    the contexts of one byte or more, and for each of the 256 decision nodes the
-    counts and the log probability of these trees."""
-    symbol = (grams & np.uint64(255)).astype(np.int64)
-    bit = np.arange(8)
-    node = ((1 << bit) | (symbol[:, None] >> (8 - bit))).ravel()
-    one = (symbol[:, None] >> (7 - bit) & 1).ravel()
-    weight = np.repeat(counts, 8).astype(np.float64)
-    chance = below = None
-    for depth in range(DEPTH, 0, -1):
-        context = np.repeat(grams >> np.uint64(8 * (DEPTH + 1 - depth)), 8)
-        _, first, place = np.unique(context << np.uint64(8) | node.astype(np.uint64), return_index=True, return_inverse=True)
-        ones, total = np.bincount(place, weight * one), np.bincount(place, weight)
-        log = _estimate(total - ones, ones)
-        own = (np.where(one, ones[place], total[place] - ones[place]) + 0.5) / (total[place] + 1)
-        if chance is None:
-            chance = own
-        else:
-            longer = np.bincount(place[below[0]], below[1], minlength=len(first))
-            mixed = np.logaddexp(_HALF + log, _HALF + longer)
-            share = np.exp(_HALF + log - mixed)[place]
-            chance, log = share * own + (1 - share) * chance, mixed
-        below = first, log
-    summary = np.zeros((3, 256))
-    np.add.at(summary[0], node, weight * (1 - one))
-    np.add.at(summary[1], node, weight * one)
-    np.add.at(summary[2], node[below[0]], below[1])
-    return chance.reshape(-1, 8), summary
-
-
-def with_root(grams: np.ndarray, chance: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """log10 probability of each n-gram's byte, with the context-free estimates mixed in."""
-    symbol = (grams & np.uint64(255)).astype(np.int64)
-    bit = np.arange(8)
-    node, one = (1 << bit) | (symbol[:, None] >> (8 - bit)), symbol[:, None] >> (7 - bit) & 1
-    log = _estimate(root[0], root[1])
-    share = np.exp(_HALF + log - np.logaddexp(_HALF + log, _HALF + root[2]))[node]
-    own = (np.where(one, root[1][node], root[0][node]) + 0.5) / (root[0] + root[1] + 1)[node]
-    return np.log10(share * own + (1 - share) * chance).sum(axis=1)
-
-
-def _array(column, kind: str) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+    return _log_gamma_of(zeros, _HALVES, 0.5) + _log_gamma_of(ones, _HALVES, 0.5) - _log_gamma_of(zeros + ones, _WHOLES, 1.0) - np.log(np.pi)
+
+
+def _mixed(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of nodes whose longer contexts have the one given, and the share of their own estimate in it."""
+    own = _HALF + _estimate(zeros, ones)
+    log = np.logaddexp(own, _HALF + longer)
+    return log, np.exp(own - log)
+
+
+def _shorter(keys: np.ndarray) -> np.ndarray:
+    """The keys without the farthest byte of their context."""
+    return keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255)
+
+
+class Trees:
+    """The trees of n-grams, in order and each once, down from contexts of NEAR bytes."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.levels, self.above = [(grams, counts.astype(np.float64))], []
+        for _ in range(DEPTH - NEAR):
+            keys, place = np.unique(_shorter(self.levels[-1][0]), return_inverse=True)
+            self.levels.append((keys, np.bincount(place, self.levels[-1][1], len(keys))))
+            self.above.append(place.astype(np.int32))
+
+    def _decision(self, bit: int):
+        """For each depth, the longest first: each n-gram's node for this decision,
+        and the nodes' zeros, ones and shares.  Then the last nodes' keys and log probabilities."""
+        nodes, log, first = [], None, None
+        for depth, (keys, counts) in enumerate(self.levels):
+            prefix = keys >> np.uint64(8 - bit)
+            head = np.concatenate([[True], prefix[1:] != prefix[:-1]])
+            below, first = first, np.flatnonzero(head)
+            node = np.cumsum(head, dtype=np.int32) - np.int32(1)
+            ones = np.add.reduceat(counts * (keys >> np.uint64(7 - bit) & np.uint64(1)), first)
+            zeros = np.add.reduceat(counts, first) - ones
+            if depth == 0:
+                log, share = _estimate(zeros, ones), np.ones(len(first))
+            else:
+                log, share = _mixed(zeros, ones, np.bincount(node[self.above[depth - 1][below]], log, len(first)))
+            nodes.append((node, zeros, ones, share))
+        keys = _shorter(self.levels[-1][0][first])
+        return nodes, keys >> np.uint64(8) << np.uint64(8) | np.uint64(1 << bit) | (keys & np.uint64(255)) >> np.uint64(8 - bit), log
+
+    def summary(self) -> tuple[np.ndarray, ...]:
+        """Keys, zeros, ones and log probabilities that these trees add to the nodes above them."""
+        found = []
+        for bit in range(8):
+            nodes, keys, log = self._decision(bit)
+            keys, place = np.unique(keys, return_inverse=True)
+            found.append((keys, *[np.bincount(place, x, len(keys)) for x in (nodes[-1][1], nodes[-1][2], log)]))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def scores(self, crown: tuple[np.ndarray, ...]) -> np.ndarray:
+        """log10 probability of each n-gram's byte."""
+        total = np.zeros(len(self.levels[0][0]))
+        for bit in range(8):
+            nodes, keys, _ = self._decision(bit)
+            at = np.searchsorted(crown[0], keys)[nodes[-1][0]]
+            one = (self.levels[-1][0] >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+            gained, left, own = (x[at] for x in crown[1:])
+            gained, own = np.where(one, gained, 1 - left - gained), np.where(one, own, 1 - own)
+            for depth in range(DEPTH - NEAR, -1, -1):
+                node, zeros, ones, share = nodes[depth]
+                seen = (zeros + ones)[node]
+                own = np.where(seen > 0, (np.where(one, ones[node], zeros[node]) + 0.5) / (seen + 1), own)
+                gained, left = gained + left * share[node] * own, left * (1 - share[node])
+                if depth:
+                    up = self.above[depth - 1]
+                    gained, left, own, one = gained[up], left[up], own[up], one[up]
+            total += np.log10(gained)
+        return total
+
+
+def crown_of(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes above all trees, by key: the part of a one's probability that
+    contexts shorter than NEAR give, the share left to longer ones, and the last estimate."""
+    order = np.argsort(keys)
+    keys, zeros, ones, longer = keys[order], zeros[order], ones[order], longer[order]
+    lowest, levels = keys, []
+    for depth in range(NEAR - 1, -1, -1):
+        log, share = _mixed(zeros, ones, longer)
+        keys, up = np.unique(_shorter(keys), return_inverse=True)
+        levels.append((zeros, ones, share, up))
+        if depth:
+            zeros, ones, longer = (np.bincount(up, x, len(keys)) for x in (zeros, ones, log))
+    gained, left, own = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
+    for zeros, ones, share, up in reversed(levels):
+        own = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), own[up])
+        gained, left = gained[up] + left[up] * share * own, left[up] * (1 - share)
+    return lowest, gained, left, own
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(column, kind: str) -> Iterator[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return (np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel() for x in column)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(column) -> Iterator[np.ndarray]:
+    return (np.cumsum(x, dtype=np.uint64) for x in _unpacked(column, "<u8"))
+
+
+def _merged(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all requests in order, and their counts."""
+    return _counted(np.concatenate([*_unpacked_keys(found.column("keys"))]), np.concatenate([*_unpacked(found.column("counts"), "<u4")]).astype(np.int64))
+
+
+def _questions(texts: pa.Table, parts: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A block's distinct words, then its n-grams: the keys in order, their parts,
+    and the order that puts them by part."""
+    found = ([], [])
+    for batch in pieces_of(iter(texts.to_batches()), PIECE):
+        data, offsets = text_bytes(batch.column("text"))
+        for keys, mine in zip((_words(data, offsets)[0], _grams(data, offsets)), found):
+            keys.sort()
+            mine.append(distinct(keys))
+    out = []
+    for kind, mine in enumerate(found):
+        keys = np.concatenate(mine)
+        mine.clear()
+        keys.sort()
+        keys = distinct(keys)
+        spread = mix(keys >> np.uint64(8 * (DEPTH + 1 - NEAR))) if kind else keys
+        part = (spread % np.uint64(parts)).astype(np.min_scalar_type(parts))
+        out.append((keys, part, np.argsort(part, kind="stable").astype(np.int32)))
+    return out
+
+
+def _training_counts(texts: pa.Table, words: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each of a block's words and n-grams occurs in training texts."""
+    counts = np.zeros(len(words), np.uint32), np.zeros(len(grams), np.uint32)
+    for batch in pieces_of(iter(texts.filter(texts.column("train")).to_batches()), PIECE):
+        data, offsets = text_bytes(batch.column("text"))
+        for known, total, keys in zip((words, grams), counts, (_words(data, offsets)[0], _grams(data, offsets))):
+            keys.sort()
+            head = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+            total[np.searchsorted(known, keys[head])] += np.diff(np.append(head, len(keys))).astype(np.uint32)
+    return counts
+
+
+def _scored(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key; looked up in order, which is faster in a long list."""
+    order = np.argsort(wanted)
+    found = np.empty(len(wanted), values.dtype)
+    found[order] = values[np.searchsorted(keys, wanted[order])]
+    return found
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -133,78 +246,72 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     parts = partitions(docs.sparkSession)
     blocks = in_blocks(docs.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train")), parts, parts)
-    request = "kind int, part int, salt int, _block int, keys binary, counts binary"
 
     def ask(texts: pa.Table) -> pa.Table:
         """The block's distinct words and n-grams, by part, with their training counts."""
-        found = {0: [], 1: []}
-        for batch in pieces_of(iter(texts.to_batches())):
-            data, offsets = text_bytes(batch.column("text"))
-            train = batch.column("train").to_numpy(zero_copy_only=False)
-            words, first = _words(data, offsets)
-            found[0].append(_occurrences(words, np.repeat(train, np.diff(first))))
-            found[1].append(_occurrences(_grams(data, offsets), np.repeat(train, np.diff(offsets))))
-        block = texts.column("_block")[0].as_py()
-        rows = []
-        for kind, counted in found.items():
-            keys, counts = _counted(*[np.concatenate(x) for x in zip(*counted)])
-            part = (keys % np.uint64(parts) if kind == 0 else keys >> np.uint64(8 * DEPTH)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
+        block, rows = texts.column("_block")[0].as_py(), []
+        asked = _questions(texts, parts)
+        for kind, ((keys, part, order), counts) in enumerate(zip(asked, _training_counts(texts, *[x[0] for x in asked]))):
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             for places in np.split(order, cuts) if len(order) else []:
-                rows.append((kind, int(part[places[0]]), block % SALTS, block, keys[places].tobytes(), counts[places].astype(np.int64).tobytes()))
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["kind", "part", "salt", "_block", "keys", "counts"])
+                rows.append((kind, int(part[places[0]]), block, _packed_keys(keys[places]), _packed(counts[places])))
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["kind", "part", "_block", "keys", "counts"])
 
-    asked = stored(blocks.groupBy("_block").applyInArrow(ask, request), "keys")
+    asked = stored(blocks.groupBy("_block").applyInArrow(ask, "kind int, part int, _block int, keys binary, counts binary"), "keys")
+    words, grams = asked.where("kind = 0").drop("kind"), asked.where("kind = 1").drop("kind")
 
     def merge(found: pa.Table) -> pa.Table:
-        keys, counts = _counted(np.concatenate(_array(found.column("keys"), "<u8")), np.concatenate(_array(found.column("counts"), "<i8")))
-        return pa.table([found.column("part")[:1], pa.array([keys.tobytes()]), pa.array([counts.tobytes()])], ["part", "keys", "counts"])
+        keys, counts = _merged(found)
+        return pa.table([found.column("part")[:1], pa.array([_packed_keys(keys)], pa.binary()), pa.array([_packed(counts)], pa.binary())], ["part", "keys", "counts"])
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                keys, *sums = Trees(*_unpacked_keys(row.column("keys")), *_unpacked(row.column("counts"), "<i8")).summary()
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.astype(np.int64), *sums)], ["node", "zeros", "ones", "longer"])
 
-    def plant(found: pa.Table) -> pa.Table:
-        merged = merge(found)
-        keys = _array(merged.column("keys"), "<u8")[0]
-        chance, summary = grow(keys, _array(merged.column("counts"), "<i8")[0])
-        return pa.table([merged.column("part"), merged.column("keys"), pa.array([chance.astype("<f4").tobytes()]), pa.array([summary.tobytes()])], ["part", "keys", "chance", "summary"])
+    trees = stored(grams.groupBy("part").applyInArrow(merge, "part int, keys binary, counts binary"), "trees")
+    # Nodes with contexts shorter than NEAR bytes: their number is bounded, however long the texts are.
+    above = trees.mapInArrow(summarise, "node bigint, zeros double, ones double, longer double").groupBy("node").agg(
+        *[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toArrow()
+    crown = crown_of(above.column("node").to_numpy().astype(np.uint64), *[above.column(c).to_numpy() for c in ("zeros", "ones", "longer")])
 
-    grams = asked.where("kind = 1")
-    merged = grams.groupBy("part", "salt").applyInArrow(merge, "part int, keys binary, counts binary")
-    trees = stored(merged.groupBy("part").applyInArrow(plant, "part int, keys binary, chance binary, summary binary"), "trees")
-    # One row for each value of a byte.
-    root = sum((np.frombuffer(r["summary"]).reshape(3, 256) for r in trees.select("summary").collect()), np.zeros((3, 256)))
+    answer = "_block int, kind int, part int, answers binary"
 
-    answer = "_block int, kind int, keys binary, answers binary, tokens bigint, words bigint"
+    def answers_to(found: pa.Table, kind: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        answers = [_packed(values[np.searchsorted(keys, k)]) for k in _unpacked_keys(found.column("keys"))]
+        return pa.table([found.column("_block"), pa.array([kind] * len(found), pa.int32()), found.column("part"), pa.array(answers, pa.binary())], ["_block", "kind", "part", "answers"])
 
     def gram_answers(found: pa.Table, tree: pa.Table) -> pa.Table:
-        keys = _array(tree.column("keys"), "<u8")[0]
-        value = with_root(keys, _array(tree.column("chance"), "<f4")[0].reshape(-1, 8), root)
-        return _answers(found, keys, value).drop_columns("part")
+        keys = next(_unpacked_keys(tree.column("keys")))
+        return answers_to(found, 1, keys, Trees(keys, *_unpacked(tree.column("counts"), "<i8")).scores(crown).astype("<f4"))
 
     def word_answers(found: pa.Table) -> pa.Table:
-        merged = merge(found)
-        counts = _array(merged.column("counts"), "<i8")[0]
-        return _answers(found, _array(merged.column("keys"), "<u8")[0], counts, int(counts.sum()), int((counts > 0).sum()))
+        keys, counts = _merged(found)
+        n = len(found)
+        return answers_to(found, 0, keys, counts).append_column("tokens", pa.array(np.full(n, counts.sum()))).append_column("words", pa.array(np.full(n, (counts > 0).sum())))
 
-    spread = trees.select("part", "keys", "chance", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    by_gram = grams.groupBy("part", "salt").cogroup(spread.groupBy("part", "salt")).applyInArrow(gram_answers, answer)
-    by_word = stored(asked.where("kind = 0").groupBy("part").applyInArrow(word_answers, f"part int, {answer}"), "words")
+    by_gram = grams.select("part", "_block", "keys").groupBy("part").cogroup(trees.groupBy("part")).applyInArrow(gram_answers, answer)
+    by_word = stored(words.groupBy("part").applyInArrow(word_answers, f"{answer}, tokens bigint, words bigint"), "words")
     totals = by_word.groupBy("part").agg(F.max("tokens").alias("tokens"), F.max("words").alias("words")).agg(F.sum("tokens"), F.sum("words")).first()
-    tokens, words = totals[0] or 0, totals[1] or 0
+    tokens, distinct_words = totals[0] or 0, totals[1] or 0
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         known = []
-        for kind in (0, 1):
+        answers = answers.sort_by("part")
+        for kind, (keys, _, order) in enumerate(_questions(texts, parts)):
             mine = answers.filter(pa.array(answers.column("kind").to_numpy() == kind))
-            keys = np.concatenate([np.zeros(0, np.uint64), *_array(mine.column("keys"), "<u8")])
-            order = np.argsort(keys)
-            known.append((keys[order], np.concatenate([np.zeros(0), *_array(mine.column("answers"), "<f8")])[order]))
+            values = np.zeros(len(keys), "<f4" if kind else "<i8")
+            values[order] = np.concatenate([values[:0], *_unpacked(mine.column("answers"), values.dtype)])
+            known.append((keys, values))
         out = []
-        for batch in pieces_of(iter(texts.to_batches())):
+        for batch in pieces_of(iter(texts.to_batches()), PIECE):
             data, offsets = text_bytes(batch.column("text"))
             hashes, first = _words(data, offsets)
-            count = known[0][1][np.searchsorted(known[0][0], hashes)]
-            base = run_sums(np.log10((count + 0.5) / (tokens + 0.5 * (words + 1))), first)
-            total = run_sums(known[1][1][np.searchsorted(known[1][0], _grams(data, offsets))], offsets)
+            count = _scored(*known[0], hashes)
+            base = run_sums(np.log10((count + 0.5) / (tokens + 0.5 * (distinct_words + 1))), first)
+            total = run_sums(_scored(*known[1], _grams(data, offsets)), offsets)
             size = np.diff(offsets)
             out.append(pa.table({
                 "doc_id": batch.column("doc_id"), "train": batch.column("train"), "n_tokens": np.diff(first), "n_known": run_sums(count > 0, first).astype(np.int64),
@@ -212,22 +319,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.concat_tables(out)
 
     scores = "doc_id bigint, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double"
-    every = by_gram.union(by_word.drop("part"))
+    every = by_gram.union(by_word.drop("tokens", "words"))
     return blocks.groupBy("_block").cogroup(every.groupBy("_block")).applyInArrow(score, scores)
 
 
-# Requests for the n-grams of one context byte are spread over so many tasks.
-SALTS = 8
-
-
-def _answers(found: pa.Table, keys: np.ndarray, values: np.ndarray, tokens: int = 0, words: int = 0) -> pa.Table:
-    """Each request's keys with their values."""
-    answers = [values[np.searchsorted(keys, k)].astype("<f8").tobytes() for k in _array(found.column("keys"), "<u8")]
-    n = len(found)
-    return pa.table([*[found.column(c) for c in ("part", "_block", "kind", "keys")], pa.array(answers, pa.binary()), np.full(n, tokens), np.full(n, words)],
-                    ["part", "_block", "kind", "keys", "answers", "tokens", "words"])
-
-
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents by a model of four fifths of them."""
     docs = table(spark, tables_dir, "documents", "doc_id", "text")

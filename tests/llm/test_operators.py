@@ -109,6 +109,15 @@ def test_scores_count_tokens_and_fit_known_text_better(spark, docs):
         assert r.score <= 0 and (r.bits_per_byte < 8 or not r.train)
 
 
+def test_scores_learn_phrases_of_several_words(spark):
+    # Only the bytes five to seven places back tell which digit follows.
+    draw = random.Random(1)
+    lines = ["".join(draw.choice(("ab -- 1 ", "cd -- 2 ", "ef -- 3 ", "gh -- 4 ")) for _ in range(300)) for _ in range(10)]
+    scored = score_texts(spark.createDataFrame([(i, t, i > 0) for i, t in enumerate(lines)], "doc_id bigint, text string, train boolean"))
+    # Two bits for each group of eight bytes; not knowing the digit would double that.
+    assert scored.where("not train").first().bits_per_byte < 0.3
+
+
 def test_piece_ids_are_those_of_the_library_and_decode(spark, docs):
     import sentencepiece
 
