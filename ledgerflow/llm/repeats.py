@@ -5,7 +5,8 @@ anchor, is picked by a hash of the next bytes, so equal runs have equal anchors.
 Only text around anchors that several documents share can repeat; it is cut into
 short segments, which meet by anchor.  There the collection of segments is put
 in suffix order (see collection_bwt), which shows equal runs and the first
-document that holds them.
+document that holds them.  Where text around one anchor differs too often for
+that, as beside a line that very many documents hold, runs meet by their hash.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import block_of, in_blocks, single_blocks
 from ledgerflow.llm.collection_bwt import suffix_order
 from ledgerflow.llm.session import partitions, stored, table, widened
-from ledgerflow.llm.textbytes import binaries, contains, distinct, eight_bytes, gather_runs, mix, pieces_of, text_bytes
+from ledgerflow.llm.textbytes import binaries, contains, distinct, eight_bytes, gather_runs, mix, pieces_of, span_hashes, text_bytes
 
 LENGTH = 50
-# Segments put in order together; those of one anchor are never parted.
+# Segments put in order together.  An anchor with more goes run by run instead.
 COLLECTION = 4000
 # Blocks of documents for each part of a shuffle, which evens out their sizes.
 BLOCKS = 4
@@ -65,6 +66,35 @@ def _codes(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes & _LOW) % np.uint64(parts) << np.uint64(32) | hashes >> np.uint64(32)
 
 
+def _distinct_segments(named: DataFrame) -> DataFrame:
+    return named.groupBy("code", "key").agg(F.min("first").alias("first"), F.max("segment").alias("segment"))
+
+
+def _holders_by_run(segments: DataFrame, length: int) -> DataFrame:
+    """For each segment, stretches of run starts with a document that holds these runs, the first one among them.
+
+    No task gathers an anchor's segments: equal runs are aggregated before they are moved."""
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes_of(pa.chunked_array([batch.column("segment")]))
+            places = gather_runs(np.arange(len(data)), bounds[:-1], np.diff(bounds) - length + 1)
+            row = np.searchsorted(bounds, places, "right") - 1
+            code, key, first = (batch.column(c).to_numpy()[row] for c in ("code", "key", "first"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (code, span_hashes(data, places, places + length).view(np.int64), key, first, places - bounds[row])], ["code", "run", "key", "first", "shift"])
+
+    runs = segments.select("code", "key", "first", "segment").mapInArrow(runs_of, "code bigint, run bigint, key bigint, first bigint, shift bigint")
+    # A segment's own first document holds all of its runs; only runs with an earlier holder are looked up.
+    shared = runs.groupBy("code", "run").agg(F.min("first").alias("holder"), F.max("first").alias("last")).where("holder < last").drop("last")
+    earlier = runs.join(shared, ["code", "run"]).where("holder < first")
+    place = F.row_number().over(Window.partitionBy("code", "key", "holder").orderBy("shift"))
+    stretches = earlier.withColumn("stretch", F.col("shift") - place).groupBy("code", "key", "holder", "stretch").agg(
+        F.min("shift").alias("shift"), (F.count("*") + (length - 1)).alias("size"))
+    columns = ["code", "key", "shift", "size", "holder"]
+    whole = segments.select("code", "key", F.lit(0).cast("bigint").alias("shift"), F.length("segment").cast("bigint").alias("size"), F.col("first").alias("holder"))
+    return whole.union(stretches.select(*columns))
+
+
 def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """docs with n_bytes, n_removed, n_spans and kept (the bytes that stay).
 
@@ -166,9 +196,15 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.table({"code": code[string], "key": found.column("key").take(pa.array(string)),
                          "shift": places[head] - bounds[string], "size": count + length - 1, "holder": value[head]})
 
-    different = segments.where("first is not null").groupBy("code", "key").agg(F.min("first").alias("first"), F.max("segment").alias("segment"))
-    holders = stored(different.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts))).groupBy("part").applyInArrow(
-        first_holders, "code bigint, key bigint, shift bigint, size bigint, holder bigint"), "holders")
+    named = segments.where("first is not null")
+    crowded = stored(named.groupBy("code").count().where(F.col("count") > COLLECTION).select("code"), "crowded")
+    several = not crowded.isEmpty()
+    different = _distinct_segments(named.join(crowded, "code", "left_anti") if several else named)
+    holders = different.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts))).groupBy("part").applyInArrow(
+        first_holders, "code bigint, key bigint, shift bigint, size bigint, holder bigint")
+    if several:
+        holders = holders.union(_holders_by_run(stored(_distinct_segments(named.join(crowded, "code", "left_semi")), "segments"), length))
+    holders = stored(holders, "holders")
     spans = segments.select("doc", "start", "code", "key").join(holders, ["code", "key"]).where("holder < doc").select(
         block_of("doc", BLOCKS * parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
 

@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import repeats
+from ledgerflow.llm.collection_bwt import suffix_order
 from ledgerflow.llm.components import components
 from ledgerflow.llm.context_tree import score_texts
 from ledgerflow.llm.decontaminate import find_benchmark, remove_benchmark
@@ -82,6 +84,28 @@ def test_repeated_passages(spark, docs):
     assert remove_repeats(docs).columns == docs.columns
 
 
+def test_repeated_passages_beside_a_very_common_line(spark, monkeypatch):
+    draw = random.Random(4)
+    other = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    line = other(64)
+    texts = [other(90) + line + other(90) for _ in range(120)]
+    texts += [texts[7][60:200], texts[90][:130] + other(40)]
+
+    def few_at_once(data, bounds, length):
+        assert len(bounds) <= 40, "one task orders all segments of the line"
+        return suffix_order(data, bounds, length)
+
+    monkeypatch.setattr(repeats, "COLLECTION", 20)
+    monkeypatch.setattr(repeats, "suffix_order", few_at_once)
+    found = {r.doc_id: r for r in mark_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        runs = [text[k : k + 50] for k in range(len(text) - 49)]
+        gone = {k + j for k, run in enumerate(runs) if run in seen for j in range(50)}
+        assert found[i].kept.decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+        seen.update(runs)
+
+
 def test_benchmark_matches(spark, docs):
     items = [("a", PASSAGE), ("b", "ONE, two!"), ("c", None), ("d", "..."), (None, "word")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
