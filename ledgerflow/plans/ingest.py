@@ -80,9 +80,10 @@ def ingest_statements(
     sources=SOURCES,
 ) -> IngestResult:
     run_id = run_id or uuid.uuid4().hex
-    commit_id = uuid.uuid4().hex
     report_dir = report_dir or new_work_dir(spark, "ingest-report")
     ledger.create()
+    # Each start of a run that still finds files to store adds one commit.
+    commit_id = f"{run_id}.{len(ledger.commits(run_id))}"
     check_sources(spark, files, sources)
 
     skipped_path = f"{report_dir}/skipped_files"
@@ -105,8 +106,8 @@ def ingest_statements(
     rows = st.normalized()
     committed = ledger.committed_files(run_id)
     rows = rows.join(committed, "file_id", "left_anti")
-    rows = categorize(rows).withColumns({"ingest_run": F.lit(run_id), "ingest_commit": F.lit(commit_id)})
-    ledger.append(rows)
+    rows = categorize(rows).withColumn("ingest_run", F.lit(run_id))
+    ledger.append(rows, commit_id)
     appended = (
         ledger.table()
         .filter(F.col("ingest_commit") == commit_id)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import categorize
 from ledgerflow.operators.subcategory import assign_subcategories
 from ledgerflow.plans.ledger import Ledger
+from ledgerflow.runtime import new_work_dir
 from ledgerflow.schema import FALLBACK_LABEL, LEDGER_COLUMNS
 
 SUB_CATEGORY = "sub_category"
@@ -27,12 +28,28 @@ def add_subcategory_column(ledger: Ledger) -> DataFrame:
     return ledger.table().select("txn_id", *LEDGER_COLUMNS, SUB_CATEGORY)
 
 
+def _reported(changes: DataFrame, purpose: str) -> DataFrame:
+    """What a job did to each row, written before the rows themselves change."""
+    path = new_work_dir(changes.sparkSession, purpose)
+    changes.write.parquet(path)
+    return changes.sparkSession.read.parquet(path)
+
+
 def apply_category_corrections(ledger: Ledger, corrections: DataFrame) -> DataFrame:
-    """Merge users' corrections into the ledger (latest correction per row wins)
-    and rewrite the table; applying the same corrections twice is a no-op."""
-    merged = categorize.apply_category_corrections(ledger.table(), corrections)
-    staged = ledger.rewrite(merged)
-    return staged.select("txn_id", "Category", "corrected")
+    """Merge users' corrections into the ledger (latest correction per row wins);
+    applying the same corrections twice is a no-op.  Only partitions with a row
+    whose category changes are rewritten."""
+    before = ledger.table().withColumn("_stored", F.col("Category"))
+    merged = categorize.apply_category_corrections(before, corrections)
+    report = _reported(merged.select("txn_id", "Category", "corrected"), "corrections")
+    _rewrite_changed(ledger, merged)
+    return report
+
+
+def _rewrite_changed(ledger: Ledger, merged: DataFrame) -> None:
+    """Store merged, the ledger's rows with a new Category and the old one as _stored."""
+    changed = merged.filter(~F.col("Category").eqNullSafe(F.col("_stored")))
+    ledger.rewrite(merged.drop("_stored"), touched=changed)
 
 
 def recategorize_failed(ledger: Ledger, rules: DataFrame) -> DataFrame:
@@ -43,16 +60,32 @@ def recategorize_failed(ledger: Ledger, rules: DataFrame) -> DataFrame:
     new_label = categorize.rule_match(compiled, "category", FALLBACK_LABEL)
     merged = (
         ledger.table()
-        .withColumn("redone", redo)
+        .withColumns({"redone": redo, "_stored": F.col("Category")})
         .withColumn("Category", F.when(F.col("redone"), new_label).otherwise(F.col("Category")))
     )
-    staged = ledger.rewrite(merged)
-    return staged.select("txn_id", "Category", "redone")
+    report = _reported(merged.select("txn_id", "Category", "redone"), "recategorized")
+    _rewrite_changed(ledger, merged)
+    return report
 
 
 def backfill_subcategory(ledger: Ledger, rules: DataFrame) -> DataFrame:
     """Give every stored transaction a sub-category and backfill history: the
     column is added if absent, then every row is rewritten with its value."""
     ledger.add_column(SUB_CATEGORY, "STRING")
-    staged = ledger.rewrite(assign_subcategories(ledger.table().drop(SUB_CATEGORY), rules))
-    return staged.select("txn_id", "Category", SUB_CATEGORY)
+    ledger.rewrite(assign_subcategories(ledger.table().drop(SUB_CATEGORY), rules))
+    return ledger.table().select("txn_id", "Category", SUB_CATEGORY)
+
+
+def delete_transactions(ledger: Ledger, values: dict) -> DataFrame:
+    """Delete the rows that equal every given value ({column: value}) exactly.
+
+    Case and spaces matter, and null equals no value.  Repeating it deletes nothing
+    more.  Returns the ledger that remains."""
+    unknown = [c for c in values if c not in ledger.columns]
+    if unknown or not values:
+        raise ValueError(f"name at least one column, and only ledger columns; unknown: {unknown}")
+    match = F.lit(True)
+    for column, value in values.items():
+        match &= F.col(column) == F.lit(value)
+    ledger.delete(match)
+    return ledger.scan()

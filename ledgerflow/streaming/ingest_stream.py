@@ -8,9 +8,9 @@ row, so when the stream sees a file row everything it needs is there.
 Each micro-batch validates its files, sends problem files to the
 quarantine folder and appends the categorised rows of good files to the
 ledger.  Both writes are idempotent per batch: the quarantine write
-overwrites the batch's own folder, and the ledger append is skipped when
-rows tagged with the batch's commit id are already present.  With the
-checkpoint this gives each file's rows exactly once across restarts.
+overwrites the batch's own folder, and the ledger stores a commit id only
+once, with the whole batch or not at all.  With the checkpoint this gives
+each file's rows exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ def ingest_batch(
     quarantine_dir: str,
     commit_id: str,
 ) -> None:
-    """Ingest one batch of landed files (skipping files with problems)."""
+    """Ingest one batch of landed files (skipping files with problems), unless it is stored already."""
+    if ledger.has_commit(commit_id):
+        return
     arrivals = [r["arrival"] for r in files.select("arrival").distinct().collect()]
     if not arrivals:
         return
@@ -56,10 +58,8 @@ def ingest_batch(
     st.problem_table().withColumn("commit_id", F.lit(commit_id)).write.mode("overwrite").parquet(
         f"{quarantine_dir}/commit={commit_id}"
     )
-    if ledger.table().filter(F.col("ingest_commit") == commit_id).limit(1).count() > 0:
-        return
     rows = with_categories(st.normalized(), replies)
-    ledger.append(rows.withColumns({"ingest_run": F.lit(commit_id.split(":")[0]), "ingest_commit": F.lit(commit_id)}))
+    ledger.append(rows.withColumn("ingest_run", F.lit(commit_id.rpartition(".")[0])), commit_id)
 
 
 def start_ingest_stream(
@@ -82,7 +82,7 @@ def start_ingest_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch.sparkSession, batch, landing_dir, ledger, quarantine_dir, f"{stream_name}:{batch_id}")
+        ingest_batch(batch.sparkSession, batch, landing_dir, ledger, quarantine_dir, f"{stream_name}.{batch_id}")
 
     writer = landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -42,6 +42,7 @@ def test_append_keeps_every_duplicate(spark):
 def test_add_subcategory_column_is_idempotent_and_appends_still_work(spark):
     ledger = seeded(spark)
     before = ledger.scan()
+    rows_before = before.count()
     out = maintenance.add_subcategory_column(ledger)
     assert out.columns == ["txn_id", *LEDGER_COLUMNS, "sub_category"]
     assert out.filter(F.col("sub_category").isNotNull()).count() == 0
@@ -52,7 +53,7 @@ def test_add_subcategory_column_is_idempotent_and_appends_still_work(spark):
     ten = nine.withColumn("sub_category", F.lit("bakery"))
     ledger.append(ten)
     table = ledger.table()
-    assert table.count() == before.count() + 6
+    assert table.count() == rows_before + 6
     assert table.filter(F.col("sub_category") == "bakery").count() == 3
 
 
