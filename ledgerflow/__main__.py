@@ -3,7 +3,7 @@
     python -m ledgerflow list
     python -m ledgerflow run monthly_expense_series --tables /data/export --out /data/reports/series
     python -m ledgerflow ingest --landing /data/landing --rules /data/export/category_rules.parquet \\
-        --ledger ledger --location /data/ledger [--skip-bad-files]
+        --ledger ledger --location /data/ledger [--skip-bad-files] [--processed /data/processed]
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ def main(argv=None) -> int:
     ing.add_argument("--location", required=True, help="where the ledger's files live")
     ing.add_argument("--run-id", help="name of this run; a stopped run that is started again under its name skips the files it stored")
     ing.add_argument("--skip-bad-files", action="store_true")
+    ing.add_argument("--processed", help="move each stored file below this folder, so that no later run stores it again")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -61,14 +62,16 @@ def main(argv=None) -> int:
 
     from ledgerflow.plans.ingest import ingest_statements, rule_categorizer
     from ledgerflow.plans.ledger import Ledger
+    from ledgerflow.plans.set_aside import ingest_and_set_aside
     from ledgerflow.sources.landing import read_landing
 
-    files, lines = read_landing(spark, args.landing)
-    rules = spark.read.parquet(args.rules)
-    result = ingest_statements(
-        spark, files, lines, rule_categorizer(rules), Ledger(spark, args.ledger, args.location),
-        run_id=args.run_id, skip_bad_files=args.skip_bad_files,
-    )
+    categorize = rule_categorizer(spark.read.parquet(args.rules))
+    ledger = Ledger(spark, args.ledger, args.location)
+    if args.processed:
+        result = ingest_and_set_aside(spark, args.landing, args.processed, categorize, ledger, skip_bad_files=args.skip_bad_files)
+    else:
+        files, lines = read_landing(spark, args.landing)
+        result = ingest_statements(spark, files, lines, categorize, ledger, run_id=args.run_id, skip_bad_files=args.skip_bad_files)
     print(f"appended {result.appended.count()} rows; problems and skipped files under {result.report_dir}")
     return 0
 

@@ -15,12 +15,16 @@ from ledgerflow.functions.money import amount_text
 from ledgerflow.functions.text import canonical_label, is_label, strip_space
 from ledgerflow.schema import CANONICAL_COLUMNS, ERROR_PREFIX, FALLBACK_LABEL, LABELS
 
-# The fixed instruction sent with every prompt, naming the 15 labels.
-INSTRUCTION = (
-    "You are a financial assistant who categorises bank transactions. "
-    "Answer with only the category name for the transaction, chosen from this list:\n"
-    + "\n".join(LABELS)
-)
+
+def instruction_for(labels) -> str:
+    """The instruction sent with every prompt, naming the labels to choose from."""
+    return (
+        "You are a financial assistant who categorises bank transactions. "
+        "Answer with only the category name for the transaction, chosen from this list:\n" + "\n".join(labels)
+    )
+
+
+INSTRUCTION = instruction_for(LABELS)
 
 PROMPT_PREFIX = "Transaction: "
 

@@ -4,14 +4,18 @@ The caller passes a factory that returns a function (instruction, prompt) ->
 reply.  The factory runs once per task inside an Arrow-batched iterator
 UDF, so a client is built once per task, not per row.  The model is asked
 once per distinct prompt; the answers are written to the shared folder
-before they are joined back, so later actions and task retries never call
-the model again for the same prompt.  A failed call becomes the category
+before they are joined back, so later actions never call the model again for
+the same prompt.  Each task has several calls under way at a time, and repeats
+a failed one after a pause.  One that keeps failing becomes the category
 'Error: <message>'; a failure to build the client stops the job.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,38 +28,60 @@ from ledgerflow.schema import CANONICAL_COLUMNS, FALLBACK_LABEL
 ModelFactory = Callable[[], Callable[[str, str], str]]
 
 
-def _ask_udf(factory: ModelFactory, instruction: str):
+@dataclass(frozen=True)
+class Calls:
+    """How a task calls the model: so many calls at a time, which the model function must
+    allow, and so many attempts for each prompt, with a pause that doubles each time."""
+
+    at_a_time: int = 8
+    attempts: int = 3
+    pause_seconds: float = 0.5
+
+
+def _ask_udf(factory: ModelFactory, instruction: str, calls: Calls):
     @F.pandas_udf("reply string, error string")
     def ask(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = factory()
-        for prompts in batches:
-            replies, errors = [], []
-            for prompt in prompts:
+
+        def answer(prompt: str) -> tuple[str | None, str | None]:
+            for attempt in range(calls.attempts):
+                if attempt:
+                    time.sleep(calls.pause_seconds * 2 ** (attempt - 1))
                 try:
-                    replies.append(model(instruction, prompt))
-                    errors.append(None)
+                    return model(instruction, prompt), None
                 except Exception as exc:
-                    replies.append(None)
-                    errors.append(str(exc))
-            yield pd.DataFrame({"reply": replies, "error": errors})
+                    error = str(exc)
+            return None, error
+
+        with ThreadPoolExecutor(calls.at_a_time) as pool:
+            for prompts in batches:
+                yield pd.DataFrame(list(pool.map(answer, prompts)), columns=["reply", "error"], dtype=object)
 
     return ask.asNondeterministic()
 
 
+def ask_prompts(prompts: DataFrame, factory: ModelFactory, path: str, instruction: str = INSTRUCTION, calls: Calls = Calls()) -> DataFrame:
+    """Ask the model each prompt (one column `prompt`, without repetitions) and store
+    prompt, reply, error and replied_at at path."""
+    asked = prompts.select("prompt", _ask_udf(factory, instruction, calls)(F.col("prompt")).alias("a"))
+    asked.select("prompt", "a.reply", "a.error", F.current_timestamp().alias("replied_at")).write.parquet(path)
+    return prompts.sparkSession.read.parquet(path)
+
+
 def categorize_with_model(
     rows: DataFrame,
     factory: ModelFactory,
     fields=CANONICAL_COLUMNS,
     instruction: str = INSTRUCTION,
     answers_dir: str | None = None,
+    calls: Calls = Calls(),
 ) -> DataFrame:
     """rows plus Category (cleaned reply or 'Error: <message>') and failed."""
     spark = rows.sparkSession
     with_prompt = rows.withColumn("_prompt", prompt_expr(fields))
-    asked = with_prompt.select("_prompt").distinct().withColumn("_a", _ask_udf(factory, instruction)(F.col("_prompt")))
-    path = answers_dir or new_work_dir(spark, "model-answers")
-    asked.select("_prompt", "_a.reply", "_a.error").write.parquet(path)
-    answers = spark.read.parquet(path)
+    prompts = with_prompt.select(F.col("_prompt").alias("prompt")).distinct()
+    answers = ask_prompts(prompts, factory, answers_dir or new_work_dir(spark, "model-answers"), instruction, calls)
+    answers = answers.select(F.col("prompt").alias("_prompt"), "reply", "error")
     joined = with_prompt.join(answers, "_prompt", "left")
     return joined.withColumns(
         {"Category": reply_category(F.col("reply"), F.col("error")), "failed": F.col("reply").isNull()}

@@ -78,13 +78,21 @@ def ingest_statements(
     skip_bad_files: bool = False,
     report_dir: str | None = None,
     sources=SOURCES,
+    need_files: bool = True,
+    before_commit: Callable[[str, DataFrame], None] | None = None,
 ) -> IngestResult:
+    """Run one ingest.
+
+    Unless need_files is false, a source folder without any file stops it.
+    before_commit is called with the commit id and the accepted files (file_id) just
+    before their rows are stored."""
     run_id = run_id or uuid.uuid4().hex
     report_dir = report_dir or new_work_dir(spark, "ingest-report")
     ledger.create()
     # Each start of a run that still finds files to store adds one commit.
     commit_id = f"{run_id}.{len(ledger.commits(run_id))}"
-    check_sources(spark, files, sources)
+    if need_files:
+        check_sources(spark, files, sources)
 
     skipped_path = f"{report_dir}/skipped_files"
     skipped_files(files, sources).write.mode("overwrite").parquet(skipped_path)
@@ -107,6 +115,8 @@ def ingest_statements(
     committed = ledger.committed_files(run_id)
     rows = rows.join(committed, "file_id", "left_anti")
     rows = categorize(rows).withColumn("ingest_run", F.lit(run_id))
+    if before_commit:
+        before_commit(commit_id, st.facts.filter("accepted").select("file_id"))
     ledger.append(rows, commit_id)
     appended = (
         ledger.table()

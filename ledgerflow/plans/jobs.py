@@ -11,8 +11,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import audits, categorize, layouts, learn, quality, reports, statements
+from ledgerflow.operators import answers, audits, categorize, layouts, learn, quality, reports, statements
 from ledgerflow.operators.model import KeywordModel, categorize_with_model as ask_model
+from ledgerflow.plans import merge
 from ledgerflow.plans.ingest import ingest_statements as run_ingest
 from ledgerflow.plans.ingest import recorded_replies
 from ledgerflow.plans.ledger import Ledger
@@ -227,6 +228,18 @@ def ingest_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.appended
 
 
+def merge_statements_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All statements loaded into a new ledger under a key, each transaction once."""
+    files, lines = _st(spark, tables_dir)
+    return merge.merge_statements_once(Ledger.in_work_dir(spark, "ledger"), files, lines)
+
+
+def reuse_model_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines have an answer already, and which prompts need a call or another try."""
+    fields = statements.normalize_statements(*_st(spark, tables_dir))
+    return answers.reuse_model_answers(fields, T.category_replies(spark, tables_dir))
+
+
 # -- ledger reports -------------------------------------------------------------------
 
 

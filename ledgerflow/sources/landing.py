@@ -2,129 +2,108 @@
 
 The landing root holds one folder per source (debit_accounts,
 credit_accounts).  This reader lists the regular files directly inside each
-folder and parses the CSV ones (names ending in '.csv') with the dialect of
-bank exports: comma separated, '"' quoting with doubled quotes, quoted line
-breaks.  It returns the same two tables an export job produces:
+folder, whatever their names, and reads those whose name ends in '.csv'.  It
+returns the same two tables an export job produces:
 
 * files: file_id, folder, file_name, byte_length, header, received_at
 * lines: file_id, line_no, fields
 
 so every statement operator runs unchanged on real folders.
 
-Each file is parsed by one task from start to end (quoted line breaks make
-a file unsplittable), which keeps its rows in file order; a row's position
-in its file comes from its id within the task.  The parsed rows are written
-to the shared folder once, so positions never change when a stage is
-recomputed.
+Cells are separated by commas.  A cell may stand in double quotes, where a
+doubled quote means one quote, and commas and line breaks belong to the cell.
+Records may have any number of cells, and each keeps all of its own.  A byte-order
+mark and empty lines are skipped; bytes that are no UTF-8 become U+FFFD.
 
-Known limits: Spark's file listing skips names starting with '_' or '.';
-an unquoted empty cell reads the same as a missing one, so a row whose last
-cells are empty looks short.
+Tasks list the folders and read the files, several files each and record by
+record, so a large file needs little memory; but it stays with one task, since a
+quoted line break can hide anywhere.  Listing and records are stored once in the
+work folder: files that land or go meanwhile change nothing.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import csv
+import io
+import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerflow.runtime import new_work_dir
 from ledgerflow.schema import SOURCES
-
-# A value no statement cell holds, so that only genuinely empty cells are null.
-_NO_NULL_TOKEN = "\u0000"
-
-
-def _listing(spark: SparkSession, root: str, source: str) -> DataFrame | None:
-    folder = f"{root}/{source}"
-    try:
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
-    except AnalysisException:
-        return None
-    sized = found.select(
-        F.col("path"), F.col("length").alias("byte_length"), F.col("modificationTime").alias("received_at")
-    )
-    # Zero-byte files are listed by the file index but produce no binary row.
-    every = [unquote(p) for p in found.inputFiles()]
-    everything = spark.createDataFrame([(p.replace("file:///", "file:/"),) for p in every], "path string")
-    listed = everything.join(sized, "path", "left").select(
-        "path",
-        F.coalesce("byte_length", F.lit(0)).cast("bigint").alias("byte_length"),
-        "received_at",
-    )
-    return listed.withColumn("folder", F.lit(source))
-
-
-def _parsed_rows(spark: SparkSession, folders: list, columns: int, path: str) -> DataFrame:
-    """The cells of every row of the CSV files, stored below path."""
-    cols = [f"_c{i}" for i in range(columns)]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-    parsed = (
-        spark.read.schema(schema)
-        .options(
-            header=False,
-            maxColumns=max(20480, 2 * columns),
-            multiLine=True,
-            escape='"',
-            nullValue=_NO_NULL_TOKEN,
-            emptyValue="",
-            mode="PERMISSIVE",
-            pathGlobFilter="*.csv",
-            recursiveFileLookup=False,
+from ledgerflow.sources.storage import Storage, open_store
+
+_LISTED = "folder string, file_name string, path string, byte_length bigint, received_at timestamp"
+_RECORDS = "file_id bigint, line_no bigint, fields array<string>"
+# A task passes records on in batches of about this many characters.
+_BATCH = 4 << 20
+_BYTES_PER_TASK = 64 << 20
+
+
+def list_landing(spark: SparkSession, root: str, sources=SOURCES) -> DataFrame:
+    """The files directly inside each source folder below root; a missing folder has none."""
+    root = Storage(spark, root).full_path(root).rstrip("/")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column("folder").to_pylist():
+                store, path = open_store(f"{root}/{folder}")
+                found = [f for f in store.get_file_info(fs.FileSelector(path, allow_not_found=True)) if f.type == fs.FileType.File]
+                names = [f.base_name for f in found]
+                times = pa.array([f.mtime_ns // 1000 for f in found], pa.timestamp("us", "UTC"))
+                columns = [[folder] * len(found), names, [f"{root}/{folder}/{n}" for n in names], [f.size for f in found]]
+                kinds = [pa.string(), pa.string(), pa.string(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds), times], ["folder", "file_name", "path", "byte_length", "received_at"])
+
+    folders = spark.createDataFrame([(s,) for s in sources], "folder string").repartition(len(sources), "folder")
+    return folders.mapInArrow(listed, _LISTED).withColumn("file_id", F.xxhash64(F.concat_ws("/", "folder", "file_name")))
+
+
+def read_records(path: str) -> Iterator[list[str]]:
+    """The records of one CSV file, header first."""
+    csv.field_size_limit(sys.maxsize)
+    store, path = open_store(path)
+    with store.open_input_stream(path) as stream:
+        text = io.TextIOWrapper(io.BufferedReader(stream), encoding="utf-8-sig", errors="replace", newline="")
+        yield from filter(None, csv.reader(text))
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(file_id: int, first: int, rows: list) -> pa.RecordBatch:
+        numbers = range(first, first + len(rows))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([file_id] * len(rows), pa.int64()), pa.array(numbers, pa.int64()), pa.array(rows, pa.list_(pa.string()))],
+            ["file_id", "line_no", "fields"],
         )
-        .csv(folders)
-    )
-    cells = F.array(*[F.col(c) for c in cols])
-    last = F.array_max(F.transform(cells, lambda x, i: F.when(x.isNotNull(), i + 1).otherwise(F.lit(0))))
-    rows = parsed.select(
-        F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("path"),
-        F.monotonically_increasing_id().alias("pos"),
-        F.transform(F.slice(cells, 1, last), lambda x: F.coalesce(x, F.lit(""))).alias("cells"),
-    )
-    staged_path = f"{path}/{columns}"
-    rows.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    widest = staged.agg(F.max(F.size("cells"))).first()[0] or 0
-    return staged if 2 * widest <= columns else _parsed_rows(spark, folders, 4 * columns, path)
-
-
-def read_landing(
-    spark: SparkSession,
-    root: str,
-    sources=SOURCES,
-    columns: int = 64,
-    work_dir: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
+
+    for batch in batches:
+        for file_id, path in zip(batch.column("file_id").to_pylist(), batch.column("path").to_pylist()):
+            first, rows, size = 0, [], 0
+            for record in read_records(path):
+                rows.append(record)
+                size += sum(map(len, record)) + 8 * len(record)
+                if size > _BATCH:
+                    yield packed(file_id, first, rows)
+                    first, rows, size = first + len(rows), [], 0
+            yield packed(file_id, first, rows)
+
+
+def read_landing(spark: SparkSession, root: str, sources=SOURCES, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(files, lines) tables of the statement folders below `root`.
 
-    Rows are parsed with room for `columns` cells, or for more as long as some
-    row fills half of it."""
-    root = root.rstrip("/")
-    found = {s: _listing(spark, root, s) for s in sources}
-    listings = [df for df in found.values() if df is not None]
-    file_schema = "file_id bigint, folder string, file_name string, byte_length bigint, header array<string>, received_at timestamp"
-    line_schema = "file_id bigint, line_no bigint, fields array<string>"
-    if not listings:
-        return spark.createDataFrame([], file_schema), spark.createDataFrame([], line_schema)
-    listing = listings[0]
-    for more in listings[1:]:
-        listing = listing.unionByName(more)
-    listing = listing.withColumn("file_name", F.element_at(F.split("path", "/"), -1)).withColumn(
-        "file_id", F.xxhash64(F.concat_ws("/", "folder", "file_name"))
-    )
-
-    existing = [f"{root}/{s}" for s, df in found.items() if df is not None]
-    staged = _parsed_rows(spark, existing, columns, work_dir or new_work_dir(spark, "landing-rows"))
-
-    starts = staged.groupBy("path").agg(F.min("pos").alias("start"))
-    numbered = staged.join(starts, "path").withColumn("line_no", F.col("pos") - F.col("start"))
-    numbered = numbered.join(listing.select("path", "file_id"), "path")
-    headers = numbered.filter(F.col("line_no") == 0).select("file_id", F.col("cells").alias("header"))
-    files = listing.join(headers, "file_id", "left").select(
-        "file_id", "folder", "file_name", "byte_length", "header", "received_at"
-    )
-    lines = numbered.filter(F.col("line_no") > 0).select("file_id", "line_no", F.col("cells").alias("fields"))
-    return files, lines
+    A file without any record has a null header, and so has one that is no CSV file."""
+    work_dir = work_dir or new_work_dir(spark, "landing")
+    list_landing(spark, root, sources).write.parquet(f"{work_dir}/files")
+    listing = spark.read.parquet(f"{work_dir}/files")
+    statements = listing.filter(F.col("file_name").endswith(".csv"))
+    size = statements.agg(F.sum("byte_length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK + 1)
+    statements.select("file_id", "path").repartition(tasks).mapInArrow(_records, _RECORDS).write.parquet(f"{work_dir}/records")
+    records = spark.read.parquet(f"{work_dir}/records")
+    headers = records.filter(F.col("line_no") == 0).select("file_id", F.col("fields").alias("header"))
+    files = listing.join(headers, "file_id", "left").select("file_id", "folder", "file_name", "byte_length", "header", "received_at")
+    return files, records.filter(F.col("line_no") > 0)

@@ -1,10 +1,20 @@
-"""Folder operations on any store that Spark reads and writes."""
+"""Folder operations on any store that Spark reads and writes, and access to files from tasks."""
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full path and the path in it, for use inside tasks.
+
+    Local and mounted folders, HDFS, S3, Google Cloud Storage and Azure are known."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 class Storage:
     """Looks up, moves and creates files through Spark's own file-system settings."""
 
@@ -15,6 +25,10 @@ class Storage:
     def _path(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
+    def full_path(self, path: str) -> str:
+        """The path with its store's scheme, which means the same in every process."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
