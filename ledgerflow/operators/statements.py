@@ -1,17 +1,18 @@
 """Statement lines: per-file facts, checks and normalisation.
 
-Every per-file fact that depends on the lines (first line, widest line, a bad
-amount anywhere) comes from one hash aggregate by file_id with map-side
-partial aggregation, so a file holding a large share of all lines never
-lands whole in one task.  The result has one row per file and joins back to
-the lines by broadcast when the file table is proven small enough.
+Every per-file fact that depends on the lines (first label, widest line, a bad
+amount anywhere) comes from one pass with map-side partial aggregation, so a
+file holding a large share of all lines never lands whole in one task.  The
+result has one row per file and joins back to the lines by broadcast when the
+file table is proven small enough.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import is_plain_number, parse_amount
@@ -59,8 +60,9 @@ class StatementSet:
     """The statement file table and its lines, with the per-file facts every
     check and the normalisation share.
 
-    `facts` has one row per file: account fields, layout positions, whether
-    it is loaded, its label and its list of problems."""
+    `layout` has one row per file with what its name and header tell: account
+    fields and positions.  `facts` adds what its lines tell: whether it is
+    loaded, its label and its list of problems.  Only facts read the lines."""
 
     files: DataFrame
     lines: DataFrame
@@ -68,8 +70,14 @@ class StatementSet:
 
     def __post_init__(self):
         self.broadcast_ok = rows_at_most(self.files, BROADCAST_ROW_LIMIT)
-        self.layouts = file_layouts(self.files)
-        self.facts = self._file_facts()
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        accounts = with_account(self.files)
+        lay = file_layouts(self.files)
+        lay = lay.select("file_id", *[c for c in lay.columns if c not in accounts.columns])
+        has_filter = F.coalesce(F.col("filter_pos") > 0, F.lit(False))
+        return _join(accounts, lay, "file_id", "left", self.broadcast_ok).withColumn("has_filter", has_filter)
 
     def materialize(self) -> "StatementSet":
         """Compute the per-file facts once and keep them in the checkpoint folder,
@@ -79,35 +87,34 @@ class StatementSet:
         return self
 
     def _line_facts(self) -> DataFrame:
-        """Per file: first line number, widest line and whether any amount cell is
-        bad, from a hash aggregate; then the first line's cells, fetched by a
-        broadcast join on (file_id, first line number)."""
-        lay = self.layouts.select("file_id", "Amount_pos")
+        """Per file: its first line's label cell, its widest line and whether any amount
+        cell is bad, from one pass over the lines.
+
+        Lines are aggregated by file and label cell, which is blank below the first line,
+        so few rows are left of each file when its first cell is picked."""
+        lay = self.layout.select("file_id", "filter_pos", "Amount_pos")
         joined = _join(self.lines, lay, "file_id", "left", self.broadcast_ok)
         amount = null_if_token(cell_at(F.col("Amount_pos")))
         bad = amount.isNotNull() & ~is_plain_number(amount)
-        per_file = joined.groupBy("file_id").agg(
+        by_label = joined.groupBy("file_id", cell_at(F.col("filter_pos")).alias("first_filter")).agg(
             F.min("line_no").alias("first_line"),
             F.max(F.size("fields")).alias("max_cells"),
             F.max(F.coalesce(bad, F.lit(False))).alias("bad_amount"),
         )
-        firsts = per_file.select("file_id", F.col("first_line").alias("line_no"))
-        first_fields = (
-            _join(self.lines, firsts, ["file_id", "line_no"], "inner", self.broadcast_ok)
-            .select("file_id", F.col("fields").alias("first_fields"))
-            .distinct()
+        file = Window.partitionBy("file_id")
+        return (
+            by_label.withColumns({"max_cells": F.max("max_cells").over(file), "bad_amount": F.max("bad_amount").over(file)})
+            .withColumn("place", F.row_number().over(file.orderBy("first_line")))
+            .filter("place = 1")
+            .drop("place")
         )
-        return _join(per_file, first_fields, "file_id", "left", self.broadcast_ok)
 
-    def _file_facts(self) -> DataFrame:
-        accounts = with_account(self.files)
-        lay = self.layouts.select("file_id", *[c for c in self.layouts.columns if c not in accounts.columns])
-        base = _join(accounts, lay, "file_id", "left", self.broadcast_ok)
-        f = _join(base, self._line_facts(), "file_id", "left", self.broadcast_ok)
+    @cached_property
+    def facts(self) -> DataFrame:
+        f = _join(self.layout, self._line_facts(), "file_id", "left", self.broadcast_ok)
         has_header = F.col("header").isNotNull()
-        has_lines = F.col("first_fields").isNotNull()
-        has_filter = F.coalesce(F.col("filter_pos") > 0, F.lit(False))
-        first_filter = F.when(has_filter, F.try_element_at("first_fields", F.col("filter_pos")))
+        has_lines = F.col("first_line").isNotNull()
+        has_filter = F.col("has_filter")
         problems = F.array_compact(
             F.array(
                 F.when(~has_header, F.lit("empty file")),
@@ -123,24 +130,25 @@ class StatementSet:
         considered = F.col("folder").isin(*self.sources) & F.col("file_name").endswith(".csv")
         return (
             f.withColumn("has_lines", has_lines)
-            .withColumn("has_filter", has_filter)
-            .withColumn("first_filter", first_filter)
             .withColumn("label", F.when(has_filter, period_label(null_if_token(F.col("first_filter")))))
             .withColumn("problems", problems)
             .withColumn("considered", F.coalesce(considered, F.lit(False)))
             .withColumn("accepted", F.col("considered") & (F.size("problems") == 0))
-            .drop("first_fields", "first_line")
+            .drop("first_line")
         )
 
     # -- joins of lines to facts -------------------------------------------------
 
-    def lines_of(self, file_filter: Column, columns=("*",), dedupe: bool = True) -> DataFrame:
-        """Lines of the files matching file_filter, with the chosen fact columns."""
-        cols = [c for c in columns if c != "*"] if columns != ("*",) else [c for c in self.facts.columns if c != "file_id"]
-        chosen = self.facts.filter(file_filter).select("file_id", *cols)
-        joined = _join(self.lines, chosen, "file_id", "inner", self.broadcast_ok)
-        # The fact columns depend on file_id alone, so deduplicating after the
-        # join keeps one copy of each line and reads the facts once.
+    def lines_of(self, files: DataFrame, columns: tuple, cells: dict[str, Column] | None = None, dedupe: bool = True) -> DataFrame:
+        """Lines of the given files (rows of layout or facts), with some of their columns.
+
+        cells replaces the line's fields by the ones wanted, so that no more is shuffled."""
+        joined = _join(self.lines, files.select("file_id", *columns), "file_id", "inner", self.broadcast_ok)
+        if cells is not None:
+            kept = [c for c in columns if not c.endswith("_pos")]
+            joined = joined.select("file_id", "line_no", *kept, *[cell.alias(name) for name, cell in cells.items()])
+        # What a line gets depends on its file and cells alone, so deduplicating after
+        # the join keeps one copy of each line.
         return dedupe_lines(joined) if dedupe else joined
 
     def problem_table(self) -> DataFrame:
@@ -152,21 +160,11 @@ class StatementSet:
     def normalized(self, accepted_only: bool = True) -> DataFrame:
         """The eight-column normalised layout, tagged with file_id and line_no."""
         keep = F.col("accepted") if accepted_only else (F.col("considered") & F.col("usable"))
-        rows = self.lines_of(
-            keep,
-            ("label", "AccountType", "AccountName", "folder") + tuple(f"{c}_pos" for c in CANONICAL_COLUMNS),
-        )
         cells = {c: null_if_token(cell_at(F.col(f"{c}_pos"))) for c in CANONICAL_COLUMNS}
         cells["Amount"] = parse_amount(cells["Amount"])
-        return rows.select(
-            "file_id",
-            "line_no",
-            F.col("label").alias("MonthYear"),
-            *[cells[c].alias(c) for c in CANONICAL_COLUMNS],
-            "AccountType",
-            "AccountName",
-            "folder",
-        )
+        columns = ("label", "AccountType", "AccountName", "folder", *[f"{c}_pos" for c in CANONICAL_COLUMNS])
+        rows = self.lines_of(self.facts.filter(keep), columns, cells)
+        return rows.select("file_id", "line_no", F.col("label").alias("MonthYear"), *CANONICAL_COLUMNS, "AccountType", "AccountName", "folder")
 
 
 def statement_problems(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -193,13 +191,13 @@ def statement_month(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of a file with a label column, stamped with the label cut from
     the Filter cell of the file's first line."""
     st = StatementSet(files, lines)
-    return st.lines_of(F.col("has_filter"), ("label",)).select("file_id", "line_no", "label")
+    return st.lines_of(st.facts.filter("has_filter"), ("label",), cells={})
 
 
 def period_labels(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each distinct non-empty Filter cell text with the label cut from it."""
     st = StatementSet(files, lines)
-    cells = st.lines_of(F.col("has_filter"), ("filter_pos",), dedupe=False).select(
+    cells = st.lines_of(st.layout.filter("has_filter"), ("filter_pos",), dedupe=False).select(
         cell_at(F.col("filter_pos")).alias("filter")
     )
     return cells.filter(F.col("filter").isNotNull() & (F.col("filter") != "")).distinct().select(
@@ -214,7 +212,7 @@ def _loadable(st: StatementSet) -> Column:
 def read_statements(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Cells bound to the file's own header names: one row per (file, line, position)."""
     st = StatementSet(files, lines)
-    rows = st.lines_of(_loadable(st), ("header",))
+    rows = st.lines_of(st.layout.filter(_loadable(st)), ("header",))
     return rows.select(
         "file_id", "line_no", "fields", F.posexplode("header").alias("p", "column")
     ).select(
@@ -229,8 +227,8 @@ def read_statements(files: DataFrame, lines: DataFrame) -> DataFrame:
 def row_width_check(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with fewer or more cells than their file's header names."""
     st = StatementSet(files, lines)
-    rows = st.lines_of(_loadable(st), ("n_header",))
-    cells = F.size("fields")
+    rows = st.lines_of(st.layout.filter(_loadable(st)), ("n_header",), {"cells": F.size("fields")})
+    cells = F.col("cells")
     return rows.filter(cells != F.col("n_header")).select(
         "file_id",
         "line_no",
@@ -264,10 +262,9 @@ def null_token_cleanup(files: DataFrame, lines: DataFrame) -> DataFrame:
 def amount_parse_check(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Amount cells that are present but are not plain numbers, with their raw text."""
     st = StatementSet(files, lines)
-    rows = st.lines_of(_loadable(st) & F.col("usable"), ("Amount_pos",))
-    raw = cell_at(F.col("Amount_pos"))
-    present = null_if_token(raw)
-    return rows.filter(present.isNotNull() & ~is_plain_number(present)).select("file_id", "line_no", raw.alias("raw"))
+    rows = st.lines_of(st.layout.filter(_loadable(st) & F.col("usable")), ("Amount_pos",), {"raw": cell_at(F.col("Amount_pos"))})
+    present = null_if_token(F.col("raw"))
+    return rows.filter(present.isNotNull() & ~is_plain_number(present)).select("file_id", "line_no", "raw")
 
 
 def pending_card_debits(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -275,7 +272,7 @@ def pending_card_debits(files: DataFrame, lines: DataFrame) -> DataFrame:
     the ingest, which drops the status column unread."""
     st = StatementSet(files, lines)
     rows = st.lines_of(
-        F.col("accepted") & (F.col("AccountType") == CREDIT_CARD) & (F.col("status_pos") > 0),
+        st.facts.filter(F.col("accepted") & (F.col("AccountType") == CREDIT_CARD) & (F.col("status_pos") > 0)),
         ("label", "status_pos", "TransactionType_pos", "Amount_pos"),
     )
     status = cell_at(F.col("status_pos"))

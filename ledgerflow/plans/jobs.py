@@ -278,13 +278,12 @@ def months_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_expense_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report.  Labels that do not name a month are left out of
     the series and reported in the log."""
-    ledger = _ledger(spark, tables_dir)
-    totals = reports.monthly_expense(ledger)
-    report = new_work_dir(spark, "unparsable-labels")
-    reports.unparsable_labels(totals).write.parquet(report)
-    n_bad = spark.read.parquet(report).count()
-    if n_bad:
-        log.warning("%d statement labels are not months and are left out of the series (see %s)", n_bad, report)
+    path = new_work_dir(spark, "monthly-totals")
+    reports.monthly_expense(_ledger(spark, tables_dir)).write.parquet(path)  # one row per label, read twice below
+    totals = spark.read.parquet(path)
+    bad = reports.unparsable_labels(totals).count()
+    if bad:
+        log.warning("%d statement labels are not months and are left out of the series (see the totals in %s)", bad, path)
     return reports.months_in_order(totals)
 
 

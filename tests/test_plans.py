@@ -4,7 +4,7 @@ partial aggregation, and the group limit before the top-k shuffle."""
 import os
 
 from datasets import data_dir
-from ledgerflow.operators import reports
+from ledgerflow.operators import reports, statements
 from ledgerflow.operators.statements import normalize_statements
 from ledgerflow.sources import tables as T
 
@@ -64,3 +64,11 @@ def test_category_drift_reads_the_ledger_once(spark):
     # The month totals reuse the shuffle of the per-category aggregate.
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_statement_jobs_scan_the_lines_as_often_as_they_must(spark):
+    """Once where the header tells everything, twice where a label or a problem must be found first."""
+    tables = [f(spark, os.path.join(data_dir(), "sf0.001")) for f in (T.statement_files, T.statement_lines)]
+    scans = {f.__name__: formatted(f(*tables)).count("ReadSchema: struct<file_id:bigint,line_no:bigint,fields") for f in (
+        statements.read_statements, statements.row_width_check, statements.amount_parse_check, statements.normalize_statements, statements.statement_month)}
+    assert scans == {"read_statements": 1, "row_width_check": 1, "amount_parse_check": 1, "normalize_statements": 2, "statement_month": 1}
