@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import answers, audits, categorize, layouts, learn, quality, reports, statements
+from ledgerflow.operators import answers, audits, categorize, layouts, learn, quality, reports, spending, statements
 from ledgerflow.operators.model import KeywordModel, categorize_with_model as ask_model
 from ledgerflow.plans import merge
 from ledgerflow.plans.ingest import ingest_statements as run_ingest
@@ -361,3 +361,16 @@ def repeated_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.merchant_category_mix(_ledger(spark, tables_dir))
+
+
+def recurring_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spending.recurring_merchants(_ledger(spark, tables_dir))
+
+
+def spending_after_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases net of refunds; refunds that match no purchase are written to a report table."""
+    ledger = _ledger(spark, tables_dir)
+    report = new_work_dir(spark, "unmatched-refunds")
+    spending.unmatched_refunds(ledger).write.parquet(report)
+    log.info("refunds that no purchase accounts for are listed in %s", report)
+    return spending.spending_after_refunds(ledger)
