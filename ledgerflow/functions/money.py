@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.schema import AMOUNT_TYPE, EXACT_SUM_TYPE
+from ledgerflow.schema import AMOUNT_TYPE
 
 # An optional sign, digits, and optionally a point followed by digits.
 _PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -26,13 +26,3 @@ def parse_amount(cell: Column) -> Column:
 def amount_text(amount: Column) -> Column:
     """Amount as text with exactly two decimals and a leading '-' when negative."""
     return amount.cast(AMOUNT_TYPE).cast("string")
-
-
-def exact_abs_sum(amount: Column) -> Column:
-    """Exact sum of magnitudes, null when no non-null amount contributes."""
-    return F.sum(F.abs(amount)).cast(EXACT_SUM_TYPE)
-
-
-def abs_sum_double(amount: Column) -> Column:
-    """Sum of magnitudes computed exactly, then reported as double."""
-    return F.sum(F.abs(amount)).cast("double")

@@ -10,6 +10,7 @@ from ledgerflow.schema import MONTH_NAMES
 # A statement label names a month: a full English month name in any case,
 # one or more spaces, a four-digit year, and nothing else.
 _LABEL = r"\A([A-Za-z]+) +([0-9]{4})\z"
+_LOOSE_LABEL = r"(?U)\A\s*([A-Za-z]+)\s+([0-9]{4})\s*\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -25,9 +26,20 @@ def parse_month(label: Column) -> Column:
     )
 
 
-def month_ok(label: Column) -> Column:
-    """True for a null label and for a label that names a month."""
-    return label.isNull() | parse_month(label).isNotNull()
+def month_name(number: Column) -> Column:
+    """The English name of a month by its number; null for null."""
+    name = F.element_at(F.array(*[F.lit(m.capitalize()) for m in MONTH_NAMES]), number)
+    return F.when(number.isNotNull(), name)
+
+
+def month_label(label: Column) -> Column:
+    """A loosely written month label, such as ' nov  2024 ', in the form 'November 2024'; null
+    when it names no month.  Names may be cut to three letters."""
+    name = F.lower(F.regexp_extract(label, _LOOSE_LABEL, 1))
+    text = F.lit(None)
+    for month in MONTH_NAMES:
+        text = F.when(name.isin(month, month[:3]), month.capitalize()).otherwise(text)
+    return F.concat(text, F.lit(" "), F.regexp_extract(label, _LOOSE_LABEL, 2))
 
 
 def parse_iso_date(c: Column) -> Column:

@@ -180,17 +180,15 @@ def recategorize_failed(ledger: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Per corrected txn_id, the latest correction (highest correction_id on a tie),
-    trimmed and spelled as the vocabulary spells it when it matches a label."""
-    latest = corrections.groupBy("txn_id").agg(
-        F.max_by("category", F.struct("corrected_at", "correction_id")).alias("raw")
-    )
-    return latest.select("txn_id", canonical_label(strip_space(F.col("raw"))).alias("label"))
+    """Per corrected txn_id, the latest correction (highest correction_id on a tie) with its
+    category as label: trimmed, and spelled as the vocabulary spells it when it matches one."""
+    latest = corrections.groupBy("txn_id").agg(F.max(F.struct("corrected_at", "correction_id", "category")).alias("last"))
+    return latest.select("txn_id", canonical_label(strip_space(F.col("last.category"))).alias("label"), "last.corrected_at", "last.correction_id")
 
 
 def apply_category_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The ledger after merging users' corrections; other columns unchanged."""
-    won = winning_corrections(corrections)
+    won = winning_corrections(corrections).select("txn_id", "label")
     merged = ledger.join(won, "txn_id", "left")
     return merged.withColumn("corrected", F.col("label").isNotNull()).withColumn(
         "Category", F.coalesce(F.col("label"), F.col("Category"))

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import answers, audits, categorize, layouts, learn, quality, reports, spending, statements
+from ledgerflow.operators import answers, audits, categorize, corrections, layouts, learn, quality, reports, spending, statements
 from ledgerflow.operators.model import KeywordModel, categorize_with_model as ask_model
 from ledgerflow.plans import merge
 from ledgerflow.plans.ingest import ingest_statements as run_ingest
@@ -374,3 +374,13 @@ def spending_after_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     spending.unmatched_refunds(ledger).write.parquet(report)
     log.info("refunds that no purchase accounts for are listed in %s", report)
     return spending.spending_after_refunds(ledger)
+
+
+def fine_tuning_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples for fine-tuning from users' corrections, also written as chats in JSON lines."""
+    path = new_work_dir(spark, "fine-tuning")
+    corrections.fine_tuning_examples(_ledger(spark, tables_dir), T.category_corrections(spark, tables_dir)).write.parquet(f"{path}/examples")
+    examples = spark.read.parquet(f"{path}/examples")
+    corrections.as_chats(examples).write.json(f"{path}/chats")
+    log.info("wrote fine-tuning chats to %s/chats", path)
+    return examples

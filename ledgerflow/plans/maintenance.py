@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.months import month_label, month_name, parse_iso_date
 from ledgerflow.operators import categorize
+from ledgerflow.operators import corrections as corrected
 from ledgerflow.operators.subcategory import assign_subcategories
 from ledgerflow.plans.ledger import Ledger
 from ledgerflow.runtime import new_work_dir
@@ -46,12 +48,36 @@ def apply_category_corrections(ledger: Ledger, corrections: DataFrame) -> DataFr
     return report
 
 
-def _rewrite_changed(ledger: Ledger, merged: DataFrame) -> None:
-    """Store merged, the ledger's rows with a new Category and the old one as _stored."""
-    changed = merged.filter(~F.col("Category").eqNullSafe(F.col("_stored")))
+def _rewrite_changed(ledger: Ledger, merged: DataFrame, column: str = "Category") -> None:
+    """Store merged, the ledger's rows with new values in a column and the old ones as _stored."""
+    changed = merged.filter(~F.col(column).eqNullSafe(F.col("_stored")))
     ledger.rewrite(merged.drop("_stored"), touched=changed)
 
 
+def spread_corrections(ledger: Ledger, corrections: DataFrame) -> DataFrame:
+    """Give rows that were never corrected the latest correction of their merchant, and
+    store the result; repeating it with the same corrections changes nothing."""
+    merged = corrected.spread_corrections(ledger.table().withColumn("_stored", F.col("Category")), corrections)
+    report = _reported(merged.select("txn_id", "Category", "source"), "spread-corrections")
+    _rewrite_changed(ledger, merged)
+    return report
+
+
+def repair_month_labels(ledger: Ledger) -> DataFrame:
+    """Write every month label as in 'November 2024'.
+
+    Labels that name no month get that of the transaction date; source tells where each
+    row's label came from: 'label', 'date', or 'none' where it stays as stored."""
+    own = month_label(F.col("MonthYear"))
+    date = parse_iso_date(F.col("Date"))
+    dated = F.concat(month_name(F.month(date)), F.lit(" "), F.substring("Date", 1, 4))
+    source = F.when(own.isNotNull(), "label").when(dated.isNotNull(), "date").otherwise("none")
+    merged = ledger.table().withColumns({"_stored": F.col("MonthYear"), "source": source, "MonthYear": F.coalesce(own, dated, "MonthYear")})
+    report = _reported(merged.select("txn_id", "MonthYear", "source"), "month-labels")
+    _rewrite_changed(ledger, merged, "MonthYear")
+    return report
+
+
 def recategorize_failed(ledger: Ledger, rules: DataFrame) -> DataFrame:
     """Re-categorise rows whose category failed, is missing or is off the list,
     with the keyword-rule backend, and merge the new labels into the table."""

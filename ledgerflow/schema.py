@@ -61,7 +61,6 @@ CHEQUING_LAYOUT_COLUMN = "Balance"
 CARD_LAYOUT_COLUMN = "Status"
 
 AMOUNT_TYPE = T.DecimalType(18, 2)
-EXACT_SUM_TYPE = T.DecimalType(38, 2)
 
 # Cell texts read as missing values: the empty string plus the default
 # missing-value tokens of the pandas CSV reader the statements were

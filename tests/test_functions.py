@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.files import account_name, account_type, is_csv_name
 from ledgerflow.functions.money import amount_text, is_plain_number, parse_amount
-from ledgerflow.functions.months import parse_iso_date, parse_month
+from ledgerflow.functions.months import month_label, parse_iso_date, parse_month
 from ledgerflow.functions.text import canonical_label, merchant_key, null_if_token, period_label, strip_space
 
 
@@ -74,3 +74,10 @@ def test_account_name_and_type(spark):
 def test_canonical_label(spark):
     values = ["groceries", "INCOME OR SALARY", "Pets", "Travel"]
     assert one_col(spark, values, canonical_label) == ["Groceries", "Income or Salary", "Pets", "Travel"]
+
+
+def test_loose_month_labels(spark):
+    want = {" nov\u00a0 2024 ": "November 2024", "MAY 2023": "May 2023", "december 1999": "December 1999", "sept 2024": None,
+            "": None, "Last 30 days": None, "Nov 24": None, "November, 2024": None, None: None}
+    rows = spark.createDataFrame([(k,) for k in want], "label string").select("label", month_label(F.col("label")).alias("m")).collect()
+    assert {r.label: r.m for r in rows} == want
