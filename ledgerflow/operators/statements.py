@@ -160,11 +160,13 @@ class StatementSet:
     def normalized(self, accepted_only: bool = True) -> DataFrame:
         """The eight-column normalised layout, tagged with file_id and line_no."""
         keep = F.col("accepted") if accepted_only else (F.col("considered") & F.col("usable"))
-        cells = {c: null_if_token(cell_at(F.col(f"{c}_pos"))) for c in CANONICAL_COLUMNS}
-        cells["Amount"] = parse_amount(cells["Amount"])
         columns = ("label", "AccountType", "AccountName", "folder", *[f"{c}_pos" for c in CANONICAL_COLUMNS])
-        rows = self.lines_of(self.facts.filter(keep), columns, cells)
-        return rows.select("file_id", "line_no", F.col("label").alias("MonthYear"), *CANONICAL_COLUMNS, "AccountType", "AccountName", "folder")
+        rows = self.lines_of(self.facts.filter(keep), columns, {c: cell_at(F.col(f"{c}_pos")) for c in CANONICAL_COLUMNS})
+        values = {c: null_if_token(F.col(c)) for c in CANONICAL_COLUMNS}
+        values["Amount"] = parse_amount(values["Amount"])
+        return rows.select(
+            "file_id", "line_no", F.col("label").alias("MonthYear"), *[v.alias(c) for c, v in values.items()], "AccountType", "AccountName", "folder"
+        )
 
 
 def statement_problems(files: DataFrame, lines: DataFrame) -> DataFrame:

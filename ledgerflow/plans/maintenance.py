@@ -9,7 +9,7 @@ from ledgerflow.functions.months import month_label, month_name, parse_iso_date
 from ledgerflow.operators import categorize
 from ledgerflow.operators import corrections as corrected
 from ledgerflow.operators.subcategory import assign_subcategories
-from ledgerflow.plans.ledger import Ledger
+from ledgerflow.plans.ledger import PARTITIONS, Ledger
 from ledgerflow.runtime import new_work_dir
 from ledgerflow.schema import FALLBACK_LABEL, LEDGER_COLUMNS
 
@@ -30,11 +30,18 @@ def add_subcategory_column(ledger: Ledger) -> DataFrame:
     return ledger.table().select("txn_id", *LEDGER_COLUMNS, SUB_CATEGORY)
 
 
-def _reported(changes: DataFrame, purpose: str) -> DataFrame:
-    """What a job did to each row, written before the rows themselves change."""
-    path = new_work_dir(changes.sparkSession, purpose)
-    changes.write.parquet(path)
-    return changes.sparkSession.read.parquet(path)
+def _changed(ledger: Ledger, merged: DataFrame, column: str, told: str) -> DataFrame:
+    """Store merged, the ledger's rows with new values in a column and the old ones as
+    _stored.  Returns txn_id, the column, and the column `told` for every row.
+
+    That report is written before the rows themselves change, and says which partitions
+    have to be rewritten."""
+    path = new_work_dir(ledger.spark, "changes")
+    differs = ~F.col(column).eqNullSafe(F.col("_stored"))
+    merged.select("txn_id", column, told, differs.alias("_differs"), *PARTITIONS).write.parquet(path)
+    report = ledger.spark.read.parquet(path)
+    ledger.rewrite(merged.drop("_stored"), touched=report.filter("_differs"))
+    return report.select("txn_id", column, told)
 
 
 def apply_category_corrections(ledger: Ledger, corrections: DataFrame) -> DataFrame:
@@ -43,24 +50,14 @@ def apply_category_corrections(ledger: Ledger, corrections: DataFrame) -> DataFr
     whose category changes are rewritten."""
     before = ledger.table().withColumn("_stored", F.col("Category"))
     merged = categorize.apply_category_corrections(before, corrections)
-    report = _reported(merged.select("txn_id", "Category", "corrected"), "corrections")
-    _rewrite_changed(ledger, merged)
-    return report
-
-
-def _rewrite_changed(ledger: Ledger, merged: DataFrame, column: str = "Category") -> None:
-    """Store merged, the ledger's rows with new values in a column and the old ones as _stored."""
-    changed = merged.filter(~F.col(column).eqNullSafe(F.col("_stored")))
-    ledger.rewrite(merged.drop("_stored"), touched=changed)
+    return _changed(ledger, merged, "Category", "corrected")
 
 
 def spread_corrections(ledger: Ledger, corrections: DataFrame) -> DataFrame:
     """Give rows that were never corrected the latest correction of their merchant, and
     store the result; repeating it with the same corrections changes nothing."""
     merged = corrected.spread_corrections(ledger.table().withColumn("_stored", F.col("Category")), corrections)
-    report = _reported(merged.select("txn_id", "Category", "source"), "spread-corrections")
-    _rewrite_changed(ledger, merged)
-    return report
+    return _changed(ledger, merged, "Category", "source")
 
 
 def repair_month_labels(ledger: Ledger) -> DataFrame:
@@ -73,9 +70,7 @@ def repair_month_labels(ledger: Ledger) -> DataFrame:
     dated = F.concat(month_name(F.month(date)), F.lit(" "), F.substring("Date", 1, 4))
     source = F.when(own.isNotNull(), "label").when(dated.isNotNull(), "date").otherwise("none")
     merged = ledger.table().withColumns({"_stored": F.col("MonthYear"), "source": source, "MonthYear": F.coalesce(own, dated, "MonthYear")})
-    report = _reported(merged.select("txn_id", "MonthYear", "source"), "month-labels")
-    _rewrite_changed(ledger, merged, "MonthYear")
-    return report
+    return _changed(ledger, merged, "MonthYear", "source")
 
 
 def recategorize_failed(ledger: Ledger, rules: DataFrame) -> DataFrame:
@@ -89,9 +84,7 @@ def recategorize_failed(ledger: Ledger, rules: DataFrame) -> DataFrame:
         .withColumns({"redone": redo, "_stored": F.col("Category")})
         .withColumn("Category", F.when(F.col("redone"), new_label).otherwise(F.col("Category")))
     )
-    report = _reported(merged.select("txn_id", "Category", "redone"), "recategorized")
-    _rewrite_changed(ledger, merged)
-    return report
+    return _changed(ledger, merged, "Category", "redone")
 
 
 def backfill_subcategory(ledger: Ledger, rules: DataFrame) -> DataFrame:
