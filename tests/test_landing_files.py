@@ -1,6 +1,9 @@
 """Reading real folders and moving stored files out of them.  All statements are made up for the test."""
 
+import csv
+import io
 import os
+import random
 import tempfile
 
 import pytest
@@ -41,6 +44,26 @@ def test_every_cell_of_every_file_is_read(spark, root):
     assert sorted(map(tuple, found)) == [("Wide_1.csv", 1, gap), ("_5886_010525.csv", 1, ["one\r\nline, two", "back\\slash"]), ("_5886_010525.csv", 2, ["last", ""])]
 
 
+@pytest.mark.parametrize("part_bytes", [7, 300])
+def test_large_files_are_read_in_parts(spark, root, part_bytes):
+    draw = random.Random(part_bytes)
+    cells = ["", "plain", 'a "b" c', '"', "x,y", "one\ntwo", "\r\n\r\n", ',"', '"",\n"', "é" * 9, "long " * 12]
+    want = {}
+    for i in range(3):
+        rows = [[draw.choice(cells) for _ in range(draw.randint(2, 5))] for _ in range(25)]
+        text = io.StringIO()
+        csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\n\n"])).writerows(rows)
+        # An unquoted cell may hold quotes, which open nothing.
+        write(root, f"debit_accounts/F_{i}.csv", "\ufeff" * (i % 2) + text.getvalue() + 'in 5" steps,"last')
+        want[f"F_{i}.csv"] = [*rows, ['in 5" steps', "last"]]
+    files, lines = read_landing(spark, root, part_bytes=part_bytes)
+    got = {r.file_name: [r.header] for r in files.collect()}
+    for r in lines.join(files.select("file_id", "file_name"), "file_id").orderBy("line_no").collect():
+        assert r.line_no == len(got[r.file_name])
+        got[r.file_name].append(r.fields)
+    assert got == want
+
+
 def test_a_missing_landing_folder_has_no_files(spark, root):
     files, lines = read_landing(spark, f"{root}/nowhere")
     assert files.count() == 0 and lines.count() == 0
