@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.runtime import new_work_dir
 
+# The folder of each work table that this process wrote.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """df written once to the shared folder and read back.
@@ -18,7 +23,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
     free_shuffles(spark)
-    return spark.read.schema(df.schema).parquet(path)
+    found = spark.read.schema(df.schema).parquet(path)
+    _folders[found] = path
+    return found
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete work tables that `stored` returned, once nothing reads them any more."""
+    for done in tables:
+        spark, path = done.sparkSession, done.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(done))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def free_shuffles(spark: SparkSession) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.session import partitions, stored, table
+from ledgerflow.llm.session import discard, partitions, stored, table
 from ledgerflow.llm.textbytes import NOT_SPACE, SPACED_WORDS, contains, distinct, mix, pieces_of, sequence_hashes, span_hashes, text_bytes, word_spans
 
 SHINGLE = 5
@@ -29,6 +29,8 @@ SIMILARITY = 80  # percent
 BITS = 1024
 # So many of the commonest n-grams are moved to the end of the order; it only affects speed.
 COMMON = 100_000
+# Size of the filter that finds the texts of wanted documents: 8 MB, however many there are.
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(column, size: int = SHINGLE) -> list[np.ndarray]:
@@ -144,12 +146,37 @@ def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFram
     return pairs.join(maps.toDF("a", "n", "bits"), "a").join(maps.toDF("b", "m", "other"), "b").mapInArrow(test, "a bigint, b bigint")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough, by exact intersection."""
+def _filter_of(ids: DataFrame) -> np.ndarray:
+    """A bit for the hash of each doc_id, packed in 64-bit words."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = ids.select(F.shiftright(place, 6).cast("int").alias("word"), F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {FILTER_BITS}) & 63))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return bits
+
+
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents with these ids.
+
+    A filter of fixed size drops most other texts where they are read, so that
+    only sets of n-grams are moved, and few of them in vain."""
+    wanted = _filter_of(ids)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces_of(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(shingle_sets(batch.column("text")))], ["doc_id", "shingles"])
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((wanted[place >> 6] >> (place & 63)) & 1 == 1))
+            for piece in pieces_of(iter([batch])):
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(shingle_sets(piece.column("text")))], ["doc_id", "shingles"])
+
+    placed = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place"))
+    sets = placed.mapInArrow(read, "doc_id bigint, shingles array<bigint>")
+    return sets.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough, by exact intersection; stored."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,9 +189,11 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(read, "doc_id bigint, shingles array<bigint>"), "sets")
+    sets = stored(_sets_of(needed, docs), "sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.mapInArrow(check, "a bigint, b bigint")
+    links = stored(both.mapInArrow(check, "a bigint, b bigint"), "links")
+    discard(sets)
+    return links
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
@@ -177,27 +206,35 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     rows that repeat one count as one document if their texts are equal.
     """
     docs = docs.where("doc_id is not null")
+    same = ["n", "digest", "digest2"]
     # Empty sets get digests of their own.
     described = stored(_describe(docs, percent).withColumn("digest", F.when(F.col("n") == 0, F.xxhash64("doc_id")).otherwise(F.col("digest"))), "shingles")
-    same = ["n", "digest", "digest2"]
-    leaders = stored(described.groupBy(*same).agg(F.min("doc_id").alias("leader")), "leaders")
-    ours = described.join(leaders.select(F.col("leader").alias("doc_id"), *same), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"])
-    by_size = Window.partitionBy("shingle").orderBy("n", "doc")
-    firsts = ours.select(F.col("doc_id").alias("doc"), "n", F.explode("first").alias("shingle"))
-    shared = stored(firsts.withColumns({"before": F.lag("doc").over(by_size), "before_n": F.lag("n").over(by_size), "after": F.lead("doc").over(by_size)}).where("before is not null or after is not null"), "shared")
+    # Of documents with equal sets, only the first takes part in the search.
+    ours = stored(described.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.any_value("bitmap").alias("bitmap"), F.any_value("first").alias("first")), "distinct")
+    leader = ours.select(F.col("doc").alias("leader"), *same)
+    members = stored(described.select("doc_id", *same).join(leader, same).select("doc_id", "n", "leader"), "members")
+    discard(described)
 
-    neighbours = shared.where(F.col("before_n") * 100 >= F.col("n") * percent).select(F.least("before", "doc").alias("a"), F.greatest("before", "doc").alias("b")).distinct()
-    links = stored(_similar(stored(_plausible(neighbours, ours, percent), "pairs"), docs, percent), "links")
+    by_size = Window.partitionBy("shingle").orderBy("n", "doc")
+    firsts = ours.select("doc", "n", F.explode("first").alias("shingle"))
+    shared = stored(firsts.withColumns({"before": F.lag("doc").over(by_size), "before_n": F.lag("n").over(by_size), "after": F.lead("doc").over(by_size)}).where("before is not null or after is not null").drop("after"), "shared")
+    maps = stored(ours.select(F.col("doc").alias("doc_id"), "n", "bitmap"), "bitmaps")
+    discard(ours)
+
+    neighbours = stored(shared.where(F.col("before_n") * 100 >= F.col("n") * percent).select(F.least("before", "doc").alias("a"), F.greatest("before", "doc").alias("b")).distinct(), "neighbours")
+    close = stored(_plausible(neighbours, maps, percent), "pairs")
+    links = _similar(close, docs, percent)
     tied = components(links)
 
     named = shared.join(tied.select(F.col("node").alias("doc"), "component"), "doc", "left").select("shingle", "n", "doc", F.coalesce("component", "doc").alias("component"))
     mixed = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    open_ = named.join(mixed, "shingle").join(ours.select(F.col("doc_id").alias("doc"), "bitmap"), "doc")
+    open_ = named.join(mixed, "shingle").join(maps.select(F.col("doc_id").alias("doc"), "bitmap"), "doc")
     more = stored(_close_pairs(open_, percent).join(neighbours, ["a", "b"], "left_anti"), "pairs")
-    tied = components(links.union(_similar(more, docs, percent)))
-
-    found = described.join(leaders, same).join(tied.toDF("leader", "component"), "leader", "left")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "leader").alias("component_id"))
+    discard(shared, maps, neighbours, close, tied)
+    late = _similar(more, docs, percent)
+    tied = components(links.union(late))
+    discard(links, late, more)
+    return members.join(tied.toDF("leader", "component"), "leader", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "leader").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
