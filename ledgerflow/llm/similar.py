@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ from ledgerflow.llm.textbytes import NOT_SPACE, SPACED_WORDS, contains, distinct
 
 SHINGLE = 5
 SIMILARITY = 80  # percent
+# Bits of the small bitmap that goes with every first n-gram, and of the largest.
 BITS = 1024
+MOST_BITS = 1 << 16
 # So many of the commonest n-grams are moved to the end of the order; it only affects speed.
 COMMON = 100_000
 # Size of the filter that finds the texts of wanted documents: 8 MB, however many there are.
@@ -48,12 +51,23 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64))
 
 
-def _bitmap(hashes: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, np.uint8)
-    bits[hashes % np.uint64(BITS)] = 1
+def _bitmap(hashes: np.ndarray, size: int = BITS) -> bytes:
+    bits = np.zeros(size, np.uint8)
+    bits[hashes % np.uint64(size)] = 1
     return np.packbits(bits).tobytes()
 
 
+def _wide_bitmap(hashes: np.ndarray) -> bytes:
+    """A bitmap with two bits or more for each member, as far as MOST_BITS allows."""
+    return _bitmap(hashes, min(max(BITS, 1 << (2 * len(hashes)).bit_length()), MOST_BITS))
+
+
+def _folded(column, words: int) -> np.ndarray:
+    """Bitmaps of one size as rows of fewer words; a bit is set if one that falls on it is."""
+    maps = np.frombuffer(b"".join(column.to_pylist()), np.uint64)
+    return np.bitwise_or.reduce(maps.reshape(len(column), -1, words), axis=1)
+
+
 def _bitmaps(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
 
@@ -81,7 +95,7 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, percent: int) -> DataFrame:
-    """Each document's set size, a digest of the set, its bitmap and its first n-grams."""
+    """Each document's set size, a digest of the set, its bitmaps and its first n-grams."""
     common = _common_shingles(docs)
     by_hash = np.argsort(common)
     ordered = common[by_hash]
@@ -96,12 +110,12 @@ def _describe(docs: DataFrame, percent: int) -> DataFrame:
                 order = np.concatenate([s[~late], s[late][np.argsort(-places)]])
                 first.append(order[: len(s) - -(-len(s) * percent // 100) + 1])
             digests = [np.bitwise_xor.reduce(mix(s + np.uint64(k)), initial=0) for k in (1, 2) for s in sets]
-            maps = [_bitmap(s) for s in sets]
+            maps = [pa.array([draw(s) for s in sets], pa.binary()) for draw in (_bitmap, _wide_bitmap)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(np.array(d, np.uint64).view(np.int64)) for d in (digests[: len(sets)], digests[len(sets) :])], pa.array(maps, pa.binary()), _lists(first)],
-                ["doc_id", "n", "digest", "digest2", "bitmap", "first"])
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(np.array(d, np.uint64).view(np.int64)) for d in (digests[: len(sets)], digests[len(sets) :])], *maps, _lists(first)],
+                ["doc_id", "n", "digest", "digest2", "bitmap", "wide", "first"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n bigint, digest bigint, digest2 bigint, bitmap binary, first array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n bigint, digest bigint, digest2 bigint, bitmap binary, wide binary, first array<bigint>")
 
 
 def _close_pairs(shared: DataFrame, percent: int) -> DataFrame:
@@ -135,14 +149,21 @@ def _close_pairs(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose bitmaps leave room for enough overlap."""
+    """The pairs (a, b) whose wide bitmaps leave room for enough overlap."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passed = _can_overlap(batch.column("n").to_numpy(), _bitmaps(batch.column("bits")), batch.column("m").to_numpy(), _bitmaps(batch.column("other")), percent)
+            n, m, bits, other = (batch.column(c) for c in ("n", "m", "bits", "other"))
+            n, m = n.to_numpy(), m.to_numpy()
+            sizes = np.stack([pc.binary_length(bits).to_numpy(), pc.binary_length(other).to_numpy()], axis=1)
+            passed = np.zeros(batch.num_rows, bool)
+            for size in np.unique(sizes, axis=0):
+                rows = np.flatnonzero((sizes == size).all(axis=1))
+                left, right = (_folded(c.take(pa.array(rows)), int(size.min()) // 8) for c in (bits, other))
+                passed[rows] = _can_overlap(n[rows], left, m[rows], right, percent)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(passed))
 
-    maps = described.select("doc_id", "n", "bitmap")
+    maps = described.select("doc_id", "n", "wide")
     return pairs.join(maps.toDF("a", "n", "bits"), "a").join(maps.toDF("b", "m", "other"), "b").mapInArrow(test, "a bigint, b bigint")
 
 
@@ -210,7 +231,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     # Empty sets get digests of their own.
     described = stored(_describe(docs, percent).withColumn("digest", F.when(F.col("n") == 0, F.xxhash64("doc_id")).otherwise(F.col("digest"))), "shingles")
     # Of documents with equal sets, only the first takes part in the search.
-    ours = stored(described.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.any_value("bitmap").alias("bitmap"), F.any_value("first").alias("first")), "distinct")
+    ours = stored(described.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.any_value("bitmap").alias("bitmap"), F.any_value("wide").alias("wide"), F.any_value("first").alias("first")), "distinct")
     leader = ours.select(F.col("doc").alias("leader"), *same)
     members = stored(described.select("doc_id", *same).join(leader, same).select("doc_id", "n", "leader"), "members")
     discard(described)
@@ -218,7 +239,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     by_size = Window.partitionBy("shingle").orderBy("n", "doc")
     firsts = ours.select("doc", "n", F.explode("first").alias("shingle"))
     shared = stored(firsts.withColumns({"before": F.lag("doc").over(by_size), "before_n": F.lag("n").over(by_size), "after": F.lead("doc").over(by_size)}).where("before is not null or after is not null").drop("after"), "shared")
-    maps = stored(ours.select(F.col("doc").alias("doc_id"), "n", "bitmap"), "bitmaps")
+    maps = stored(ours.select(F.col("doc").alias("doc_id"), "n", "bitmap", "wide"), "bitmaps")
     discard(ours)
 
     neighbours = stored(shared.where(F.col("before_n") * 100 >= F.col("n") * percent).select(F.least("before", "doc").alias("a"), F.greatest("before", "doc").alias("b")).distinct(), "neighbours")
@@ -229,7 +250,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     named = shared.join(tied.select(F.col("node").alias("doc"), "component"), "doc", "left").select("shingle", "n", "doc", F.coalesce("component", "doc").alias("component"))
     mixed = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     open_ = named.join(mixed, "shingle").join(maps.select(F.col("doc_id").alias("doc"), "bitmap"), "doc")
-    more = stored(_close_pairs(open_, percent).join(neighbours, ["a", "b"], "left_anti"), "pairs")
+    more = stored(_plausible(_close_pairs(open_, percent).join(neighbours, ["a", "b"], "left_anti"), maps, percent), "pairs")
     discard(shared, maps, neighbours, close, tied)
     late = _similar(more, docs, percent)
     tied = components(links.union(late))
