@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import block_of, in_blocks, single_blocks
 from ledgerflow.llm.collection_bwt import suffix_order
-from ledgerflow.llm.session import partitions, stored, table, widened
+from ledgerflow.llm.session import discard, partitions, stored, table, widened
 from ledgerflow.llm.textbytes import binaries, contains, distinct, eight_bytes, gather_runs, mix, pieces_of, span_hashes, text_bytes
 
 LENGTH = 50
@@ -164,7 +164,10 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def first_holders(found: pa.Table) -> pa.Table:
         """For each segment, stretches of run starts with the first document that holds these runs."""
-        found = found.take(pa.array(np.argsort(found.column("code").to_numpy(), kind="stable")))
+        order = np.lexsort([found.column(c).to_numpy() for c in ("first", "key", "code")])
+        code, key = (found.column(c).to_numpy()[order] for c in ("code", "key"))
+        new = np.concatenate([[True], (code[1:] != code[:-1]) | (key[1:] != key[:-1])])
+        found = found.take(pa.array(order[new]))  # each segment once, with its first document
         data, bounds = text_bytes_of(found.column("segment"))
         code, holder = found.column("code").to_numpy(), found.column("first").to_numpy()
         head = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
@@ -199,14 +202,16 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     named = segments.where("first is not null")
     crowded = stored(named.groupBy("code").count().where(F.col("count") > COLLECTION).select("code"), "crowded")
     several = not crowded.isEmpty()
-    different = _distinct_segments(named.join(crowded, "code", "left_anti") if several else named)
-    holders = different.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts))).groupBy("part").applyInArrow(
+    others = named.join(crowded, "code", "left_anti") if several else named
+    holders = others.select("code", "key", "first", "segment", F.pmod(F.xxhash64("code"), F.lit(parts)).alias("part")).groupBy("part").applyInArrow(
         first_holders, "code bigint, key bigint, shift bigint, size bigint, holder bigint")
     if several:
         holders = holders.union(_holders_by_run(stored(_distinct_segments(named.join(crowded, "code", "left_semi")), "segments"), length))
     holders = stored(holders, "holders")
     spans = segments.select("doc", "start", "code", "key").join(holders, ["code", "key"]).where("holder < doc").select(
         block_of("doc", BLOCKS * parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
+    spans = stored(spans, "spans")
+    discard(segments, crowded, holders)
 
     result = widened(blocks.drop("_block"), "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
