@@ -64,6 +64,13 @@ def test_near_duplicate_groups(spark, docs):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(group.values()))
 
 
+def test_long_near_copies_with_bitmaps_of_two_sizes(spark):
+    words = [f"w{i}" for i in range(4200)]
+    texts = [" ".join(words[:4000]), " ".join(words), " ".join(words[:3000] + [f"x{i}" for i in range(1200)])]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {0: (3996, 0), 1: (4196, 0), 2: (4196, 2)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
