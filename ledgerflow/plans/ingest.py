@@ -44,10 +44,24 @@ class IngestResult:
     report_dir: str
 
 
+@dataclass(frozen=True)
+class RecordedReplies:
+    """Takes each line's category from the model's recorded replies."""
+
+    replies: DataFrame
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return with_categories(rows, self.replies)
+
+    def of_files(self, files: DataFrame) -> "RecordedReplies":
+        """Only the replies to lines of these files (file_id), so that no others are moved."""
+        return RecordedReplies(self.replies.join(files, "file_id", "left_semi"))
+
+
 def recorded_replies(replies: DataFrame) -> Categorizer:
     """A categoriser that takes each line's category from the model's recorded
     replies (latest answer wins, failures kept as 'Error: <message>')."""
-    return lambda rows: with_categories(rows, replies)
+    return RecordedReplies(replies)
 
 
 def rule_categorizer(rules: DataFrame) -> Categorizer:
@@ -111,10 +125,11 @@ def ingest_statements(
     if bad_files:
         log.warning("leaving out %d statement files with problems (see %s)", bad_files, problems_path)
 
-    rows = st.normalized()
-    committed = ledger.committed_files(run_id)
-    rows = rows.join(committed, "file_id", "left_anti")
-    rows = categorize(rows).withColumn("ingest_run", F.lit(run_id))
+    new_files = st.facts.filter("accepted").select("file_id").join(ledger.committed_files(run_id), "file_id", "left_anti").distinct()
+    new_files = new_files.checkpoint(eager=True)  # one row per file, for the lines and the replies
+    if isinstance(categorize, RecordedReplies):
+        categorize = categorize.of_files(F.broadcast(new_files) if st.broadcast_ok else new_files)
+    rows = categorize(st.normalized(wanted=new_files)).withColumn("ingest_run", F.lit(run_id))
     if before_commit:
         before_commit(commit_id, st.facts.filter("accepted").select("file_id"))
     ledger.append(rows, commit_id)

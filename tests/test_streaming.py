@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from datasets import data_dir
 from ledgerflow.operators.reports import monthly_expense
 from ledgerflow.operators.statements import normalize_statements
+from ledgerflow.operators.categorize import with_categories
+from ledgerflow.plans import ingest
 from ledgerflow.plans.ingest import ingest_statements, recorded_replies
 from ledgerflow.plans.ledger import Ledger
 from ledgerflow.runtime import new_work_dir
@@ -66,6 +68,25 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark):
     assert problems > 0
 
 
+def test_a_restarted_ingest_moves_only_what_is_not_stored_yet(spark, monkeypatch):
+    files, lines, replies = (t(spark, tables()) for t in (T.statement_files, T.statement_lines, T.category_replies))
+    early = files.filter("file_id % 2 = 0")
+    ledger, moved = Ledger.in_work_dir(spark), []
+
+    def watched(rows, replies):
+        moved.append([{r.file_id for r in t.select("file_id").distinct().collect()} for t in (rows, replies)])
+        return with_categories(rows, replies)
+
+    monkeypatch.setattr(ingest, "with_categories", watched)
+    first = ingest_statements(spark, early, lines, recorded_replies(replies), ledger, run_id="again", skip_bad_files=True).appended
+    stored = {r.file_id for r in first.select("file_id").distinct().collect()}
+    second = ingest_statements(spark, files, lines, recorded_replies(replies), ledger, run_id="again", skip_bad_files=True).appended
+    added = {r.file_id for r in second.select("file_id").distinct().collect()}
+    assert stored and added and not stored & added
+    assert moved[0][0] == stored and moved[0][1] <= stored
+    assert moved[1][0] == added and moved[1][1] <= added
+
+
 def test_running_totals_equal_batch_totals(spark):
     files, lines = T.statement_files(spark, tables()), T.statement_lines(spark, tables())
     rows = normalize_statements(files, lines)
