@@ -22,13 +22,16 @@ def suffix_order(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.
     padded = np.concatenate([np.zeros(1, np.uint8), data])
     start = ends  # of each suffix in the collection; at first all are empty
     string = every = np.arange(len(ends), dtype=np.int32)
-    for _ in range(int(np.diff(bounds).max(initial=0))):
-        more = start > bounds[string]
+    rounds = int(np.diff(bounds).max(initial=0))
+    for shortest in range(length - rounds, length):
+        # Suffixes that the rounds left can't bring to `length` are no longer needed.
+        more = (start > bounds[string]) & (ends[string] - start >= shortest)
         begun, owner = start[more], string[more]
         order = np.argsort(padded[begun], kind="stable")  # the transform: the symbol before each suffix
         # Empty suffixes stay in front; all others are those of the last round, one symbol longer.
-        start = np.concatenate([ends, begun[order] - np.int32(1)])
-        string = np.concatenate([every, owner[order]])
+        start, string = begun[order] - np.int32(1), owner[order]
+        if shortest < 0:
+            start, string = np.concatenate([ends, start]), np.concatenate([every, string])
     found = start[ends[string] - start >= length]
     return found, common_prefixes(data, found, length)
 

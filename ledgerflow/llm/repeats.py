@@ -3,10 +3,12 @@
 Documents are kept in blocks.  In every run of `length` bytes one place, the
 anchor, is picked by a hash of the next bytes, so equal runs have equal anchors.
 Only text around anchors that several documents share can repeat; it is cut into
-short segments, which meet by anchor.  There the collection of segments is put
-in suffix order (see collection_bwt), which shows equal runs and the first
-document that holds them.  Where text around one anchor differs too often for
-that, as beside a line that very many documents hold, runs meet by their hash.
+short segments, which meet by anchor.  Where all documents have the same segment
+around an anchor, its hash is enough.  Where they differ, the segments themselves
+are moved, and their collection is put in suffix order (see collection_bwt),
+which shows equal runs and the first document that holds them.  Where text around
+one anchor differs too often for that, as beside a line that very many documents
+hold, runs meet by their hash.
 """
 
 from __future__ import annotations
@@ -32,15 +34,15 @@ BLOCKS = 4
 GRAM = 20
 _A = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
-_SEGMENTS = pa.schema({"code": pa.int64(), "doc": pa.int64(), "start": pa.int64(), "segment": pa.binary(), "first": pa.int64()})
+_SEGMENTS = pa.schema({"code": pa.int64(), "key": pa.int64(), "doc": pa.int64(), "start": pa.int64(), "size": pa.int64(), "alike": pa.bool_(), "first": pa.bool_(), "segment": pa.binary()})
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each stretch of run starts with one anchor: first start, number of
-    starts, and the anchor's hash.  Runs don't cross texts."""
+def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each segment, the text of a stretch of runs with one anchor: its start
+    and size, the anchor's hash and its own.  Runs don't cross texts."""
     starts = np.maximum(np.diff(offsets) - length + 1, 0)
     if starts.sum() == 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     at = eight_bytes(np.concatenate([data, np.zeros(8, np.uint8)]))
     n = len(data) - GRAM + 1
     hashes = at[:n].copy()
@@ -58,7 +60,11 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     new = np.ones(len(place), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (place[1:] != place[:-1] + 1)
     first = np.flatnonzero(new)
-    return place[first], np.diff(np.append(first, len(place))), hashes[anchor[first]]
+    start, size = place[first], np.diff(np.append(first, len(place))) + length - 1
+    own = size.astype(np.uint64)
+    for k in range(0, int(size.max()), GRAM):  # the hashed places cover the segment
+        own = own * _A + hashes[start + np.minimum(k, size - GRAM)]
+    return start, size, hashes[anchor[first]], mix(own)
 
 
 def _codes(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -66,6 +72,13 @@ def _codes(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes & _LOW) % np.uint64(parts) << np.uint64(32) | hashes >> np.uint64(32)
 
 
+def _one_key(codes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted codes, each once, with its first place and its key, or 0 if it has several."""
+    head = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    least = np.minimum.reduceat(keys, head)
+    return codes[head], head, np.where(least == np.maximum.reduceat(keys, head), least, np.uint64(0))
+
+
 def _distinct_segments(named: DataFrame) -> DataFrame:
     return named.groupBy("code", "key").agg(F.min("first").alias("first"), F.max("segment").alias("segment"))
 
@@ -108,59 +121,67 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     blocks = in_blocks(docs.drop("n_bytes", "n_removed", "n_spans", "kept"), parts, BLOCKS * parts)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The anchors of the texts by part; one that several texts share comes twice."""
+        """The anchors of the texts by part, each with its segment's hash, or 0 where segments
+        differ; one that several texts share comes twice."""
         for batch in pieces_of(single_blocks(batches)):
             data, offsets = text_bytes(batch.column("text"))
-            place, _, hashes = _anchors(data, offsets, length)
+            place, _, hashes, keys = _anchors(data, offsets, length)
             if len(place) == 0:
                 continue
             codes, text = _codes(hashes, parts), np.searchsorted(offsets, place, "right")
             order = np.argsort(codes, kind="stable")
             codes, text = codes[order], text[order]
-            same = np.concatenate([[False], codes[1:] == codes[:-1]])
-            other = same & np.concatenate([[False], text[1:] != text[:-1]])
-            once = codes[~same]
-            asked = np.sort(np.concatenate([once, distinct(codes[other])]))
-            part, first = np.unique(asked >> np.uint64(32), return_index=True)
-            lists = binaries((asked & _LOW).astype("<u4").view(np.uint8), np.append(first, len(asked)) * 4)
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.repeat(batch.column("_block")[0], len(part)), lists], ["part", "_block", "codes"])
+            codes, head, keys = _one_key(codes, keys[order])
+            times = 1 + (np.maximum.reduceat(text, head) > text[head])
+            codes, keys = np.repeat(codes, times), np.repeat(keys, times)
+            part, first = np.unique(codes >> np.uint64(32), return_index=True)
+            bounds = np.append(first, len(codes))
+            lists = binaries((codes & _LOW).astype("<u4").view(np.uint8), bounds * 4), binaries(keys.view(np.uint8), bounds * 8)
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.repeat(batch.column("_block")[0], len(part)), *lists], ["part", "_block", "codes", "keys"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        """For each block, those of its anchors that occur more than once in all."""
+        """For each block, those of its anchors that occur more than once in all: with
+        one segment everywhere (alike), or with several."""
         lists = [np.frombuffer(c.as_buffer(), "<u4") for c in asked.column("codes")]
-        codes = np.sort(np.concatenate(lists))
-        shared = distinct(codes[1:][codes[1:] == codes[:-1]])
-        return asked.set_column(2, "codes", pa.array([distinct(x[contains(shared, x)]).tobytes() for x in lists], pa.binary()))
-
-    shared = blocks.select("_block", "text").mapInArrow(ask, "part int, _block int, codes binary").groupBy("part").applyInArrow(answer, "part int, _block int, codes binary")
+        codes, keys = np.concatenate(lists), np.concatenate([np.frombuffer(k.as_buffer(), "<u8") for k in asked.column("keys")])
+        order = np.argsort(codes, kind="stable")
+        _, head, keys = _one_key(codes[order], keys[order])
+        times = np.diff(np.append(head, len(order)))
+        kind = np.empty(len(order), np.int8)
+        kind[order] = np.repeat(np.where(times == 1, 0, np.where(keys != 0, 1, 2)), times)
+        kinds = np.split(kind, np.cumsum([len(x) for x in lists])[:-1])
+        found = [pa.array([distinct(x[k == wanted]).tobytes() for x, k in zip(lists, kinds)], pa.binary()) for wanted in (1, 2)]
+        return pa.table([asked.column("part"), asked.column("_block"), *found], ["part", "_block", "alike", "several"])
+
+    shared = blocks.select("_block", "text").mapInArrow(ask, "part int, _block int, codes binary, keys binary").groupBy("part").applyInArrow(
+        answer, "part int, _block int, alike binary, several binary")
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        """The segments around shared anchors; `first` names a slice's first document with the segment, once."""
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *[
-            np.frombuffer(c.as_buffer(), "<u4") | np.uint64(p << 32) for p, c in zip(answers.column("part").to_pylist(), answers.column("codes"))]]))
+        """The segments around shared anchors; `first` is set once for each one in a slice, at its first document."""
+        alike, several = (np.sort(np.concatenate([np.zeros(0, np.uint64), *[
+            np.frombuffer(c.as_buffer(), "<u4") | np.uint64(p << 32) for p, c in zip(answers.column("part").to_pylist(), answers.column(name))]])) for name in ("alike", "several"))
         found = []
         for batch in pieces_of(iter(texts.to_batches())):
             data, offsets = text_bytes(batch.column("text"))
-            place, count, hashes = _anchors(data, offsets, length)
+            place, size, hashes, keys = _anchors(data, offsets, length)
             codes = _codes(hashes, parts)
-            here = contains(known, codes)
-            place, count, codes = place[here], count[here], codes[here]
-            size = count + length - 1
-            row = np.searchsorted(offsets, place, "right") - 1
-            whole = binaries(gather_runs(data, place, size), np.concatenate([[0], np.cumsum(size)])).dictionary_encode()
-            kind, first = np.unique(whole.indices.to_numpy(), return_index=True)
+            differs = contains(several, codes)
+            here = np.flatnonzero(differs | contains(alike, codes))
+            row = np.searchsorted(offsets, place[here], "right") - 1
             doc = batch.column("doc_id").to_numpy()[row]
-            holder = np.full(len(kind), np.iinfo(np.int64).max)
-            np.minimum.at(holder, whole.indices.to_numpy(), doc)
-            new = np.zeros(len(place), bool)
-            new[first] = True
-            found.append(pa.table({"code": codes.astype(np.int64), "doc": doc, "start": place - offsets[row], "segment": whole.cast(pa.binary()), "first": pa.array(holder[whole.indices.to_numpy()], mask=~new)}))
+            order = np.lexsort([doc, keys[here], codes[here]])
+            here, row, doc = here[order], row[order], doc[order]
+            place, size, codes, keys, differs = place[here], size[here], codes[here], keys[here], differs[here]
+            first = np.ones(len(here), bool)
+            first[1:] = (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1])
+            moved = first & differs
+            segments = binaries(gather_runs(data, place[moved], size[moved]), np.concatenate([[0], np.cumsum(size[moved])]))
+            found.append(pa.table([codes.view(np.int64), keys.view(np.int64), doc, place - offsets[row], size, ~differs, first, segments.take(pa.array(np.cumsum(moved) - 1, mask=~moved))], schema=_SEGMENTS))
         return pa.concat_tables(found) if found else _SEGMENTS.empty_table()
 
-    segments = blocks.select("_block", "doc_id", "text").where("doc_id is not null").groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(
-        cut, "code bigint, doc bigint, start bigint, segment binary, first bigint")
-    # With the anchor's code, a segment's hash names it; its bytes are kept where `first` is set.
-    segments = stored(segments.select("code", F.xxhash64("segment").alias("key"), "doc", "start", "first", F.when(F.col("first").isNotNull(), F.col("segment")).alias("segment")), "segments")
+    # With the anchor's code, a segment's hash names it; its bytes are kept where they are compared.
+    segments = stored(blocks.select("_block", "doc_id", "text").where("doc_id is not null").groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(
+        cut, "code bigint, key bigint, doc bigint, start bigint, size bigint, alike boolean, first boolean, segment binary"), "segments")
 
     def first_holders(found: pa.Table) -> pa.Table:
         """For each segment, stretches of run starts with the first document that holds these runs."""
@@ -199,7 +220,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.table({"code": code[string], "key": found.column("key").take(pa.array(string)),
                          "shift": places[head] - bounds[string], "size": count + length - 1, "holder": value[head]})
 
-    named = segments.where("first is not null")
+    named = segments.where("segment is not null").select("code", "key", F.col("doc").alias("first"), "segment")
     crowded = stored(named.groupBy("code").count().where(F.col("count") > COLLECTION).select("code"), "crowded")
     several = not crowded.isEmpty()
     others = named.join(crowded, "code", "left_anti") if several else named
@@ -208,10 +229,16 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if several:
         holders = holders.union(_holders_by_run(stored(_distinct_segments(named.join(crowded, "code", "left_semi")), "segments"), length))
     holders = stored(holders, "holders")
-    spans = segments.select("doc", "start", "code", "key").join(holders, ["code", "key"]).where("holder < doc").select(
-        block_of("doc", BLOCKS * parts).alias("_block"), "doc", (F.col("start") + F.col("shift")).alias("start"), "size")
-    spans = stored(spans, "spans")
-    discard(segments, crowded, holders)
+    block = block_of("doc", BLOCKS * parts).alias("_block")
+    differing = stored(segments.where("not alike").select("doc", "start", "code", "key").join(holders, ["code", "key"]).where("holder < doc").select(
+        block, "doc", (F.col("start") + F.col("shift")).alias("start"), F.col("size").cast("int")), "spans")
+    discard(crowded, holders)
+    # An anchor with one segment everywhere needs no more than the first document that has it.
+    alike = segments.where("alike")
+    earliest = alike.where("first").groupBy("code").agg(F.min("doc").alias("holder"))
+    whole = stored(alike.select("code", "doc", "start", F.col("size").cast("int")).join(earliest, "code").where("holder < doc").select(block, "doc", "start", "size"), "spans")
+    discard(segments)
+    spans = differing.union(whole)
 
     result = widened(blocks.drop("_block"), "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 

@@ -19,6 +19,7 @@ from ledgerflow.llm.hilbert import hilbert_places, hilbert_shards
 from ledgerflow.llm.language import identify_languages, learn_languages
 from ledgerflow.llm.nearest import nearest_vectors
 from ledgerflow.llm.repeats import mark_repeats, remove_repeats
+from ledgerflow.llm.session import stored
 from ledgerflow.llm.sentencepiece import decode_pieces, encode_pieces, read_model
 from ledgerflow.llm.similar import drop_near_duplicates, near_duplicates
 from ledgerflow.llm.simple8b import decode, encode
@@ -91,6 +92,25 @@ def test_repeated_passages(spark, docs):
     assert remove_repeats(docs).columns == docs.columns
 
 
+def test_only_passages_with_different_surroundings_are_moved(spark, monkeypatch):
+    draw = random.Random(5)
+    other = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    copied, passage = other(400), other(200)
+    texts = [copied, copied, other(90) + passage + other(90), other(90) + passage + other(90)]
+    moved = []
+
+    def watched(df, purpose):
+        if "segment" in df.columns:
+            moved.extend(bytes(r.segment).decode() for r in df.where("segment is not null").collect())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(repeats, "stored", watched)
+    found = {r.doc_id: r.n_removed for r in mark_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert found[0] == found[2] == 0 and found[1] == 400 and 200 <= found[3] < 210
+    # Around the edges of a passage an anchor can still see other text.
+    assert not [s for s in moved if s in copied or s in passage[30:-30]]
+
+
 def test_repeated_passages_beside_a_very_common_line(spark, monkeypatch):
     draw = random.Random(4)
     other = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
