@@ -34,7 +34,7 @@ _START, _BYTES, _PART = -1, -2, -3
 class _Memory(dict):
     """The value of a function for each key asked for, up to a bounded number of keys."""
 
-    def __init__(self, function, limit: int = 1_000_000, longest: int = 64):
+    def __init__(self, function, limit: int = 200_000, longest: int = 64):
         super().__init__()
         self.function, self.limit, self.longest = function, limit, longest
 
@@ -47,7 +47,18 @@ class _Memory(dict):
         return value
 
 
-class PieceTransducer:
+class PieceSpeller:
+    """Decoder of a model: what its piece ids spell."""
+
+    def __init__(self, spelling: list[bytes], prefix: str):
+        self.spelling, self.prefix = spelling, prefix
+
+    def decode(self, ids) -> str:
+        text = b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
+        return text[1:] if self.prefix and text.startswith(" ") else text
+
+
+class PieceTransducer(PieceSpeller):
     """Encoder and decoder of one SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model: bytes):
@@ -58,8 +69,7 @@ class PieceTransducer:
         rules = proto.normalizer_spec
         if proto.trainer_spec.model_type != 2 or not proto.trainer_spec.byte_fallback or rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             raise ValueError("only BPE models with byte fallback that keep characters and white space as they are")
-        self.prefix = MARK if rules.add_dummy_prefix else ""
-        self.spelling = [b""] * len(proto.pieces)
+        super().__init__([b""] * len(proto.pieces), MARK if rules.add_dummy_prefix else "")
         self.byte_ids = [0] * 256
         self.arcs: dict[str, int] = {}
         self.cost = [-p.score for p in proto.pieces]
@@ -151,10 +161,6 @@ class PieceTransducer:
         found = _SEGMENT.findall(self.prefix + text.replace(" ", MARK))
         return list(chain.from_iterable(map(self.segments.__getitem__, found)))
 
-    def decode(self, ids) -> str:
-        text = b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
-
 
 def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """docs with `ids`, the piece ids of each whole text.
@@ -174,13 +180,14 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     return kept.mapInArrow(encode, widened(kept, "ids array<int>"))
 
 
-def decode_pieces(coded: DataFrame, transducer: PieceTransducer) -> DataFrame:
+def decode_pieces(coded: DataFrame, transducer: PieceSpeller) -> DataFrame:
     """coded with `decoded`, the text that its ids spell; null ids give an empty text."""
     kept = coded.drop("decoded")
+    speller = PieceSpeller(transducer.spelling, transducer.prefix)  # tasks that decode need no more of the model
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([transducer.decode(i.values.to_numpy()) if i.is_valid else "" for i in batch.column("ids")], pa.string())
+            texts = pa.array([speller.decode(i.values.to_numpy()) if i.is_valid else "" for i in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(decode, widened(kept, "decoded string"))
