@@ -6,14 +6,16 @@ that share a first n-gram are sorted by size; only sizes close enough are
 compared.  A bitmap of each set bounds the overlap from above, and what passes
 is settled by intersecting the sorted sets.
 
-Neighbours in size are compared first.  Documents that these links already tie
-together need no further comparison, so a large group of copies costs little
-more than one comparison for each of them.
+Neighbours in size are compared first, then those a few places apart, then the
+rest.  Documents that earlier links already tie together need no further
+comparison, so a large group of copies costs little more than a few comparisons
+for each of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,10 @@ BITS = 1024
 MOST_BITS = 1 << 16
 # So many of the commonest n-grams are moved to the end of the order; it only affects speed.
 COMMON = 100_000
+# How far apart in size documents are compared before the rest, in places.
+REACH = 4
+# With a first n-gram go so many others of its document, to tell that a pair has met at one of them.
+EARLIER = 4
 # Size of the filter that finds the texts of wanted documents: 8 MB, however many there are.
 FILTER_BITS = 1 << 26
 
@@ -118,34 +124,50 @@ def _describe(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n bigint, digest bigint, digest2 bigint, bitmap binary, wide binary, first array<bigint>")
 
 
-def _close_pairs(shared: DataFrame, percent: int) -> DataFrame:
+def _with_earlier(shared: DataFrame) -> DataFrame:
+    """shared with the n-grams that come just before each one in its document; 0 for none."""
+    by_shingle = Window.partitionBy("doc").orderBy("shingle")
+    return shared.withColumns({f"earlier{k}": F.lag("shingle", k, 0).over(by_shingle) for k in range(1, EARLIER + 1)})
+
+
+def _meetings(shared: DataFrame, percent: int, reach: int | None = None) -> DataFrame:
     """Pairs (a, b) of documents of different components that share a first
     n-gram, are close in size and whose bitmaps leave room for enough overlap.
 
-    Rows come sorted by n-gram and size, so a row's partners follow it closely;
-    all rows are compared with their k-th follower at once."""
+    Rows come sorted by n-gram and size, so a row's partners follow it closely.
+    Those of equal size are in another order for each n-gram, so a document meets
+    other partners at each.  All rows are compared with their k-th follower at once, up to `reach`.
+    Without `reach`, all pairs are found, and one that shares an earlier n-gram
+    is left to that: the first that both have is never left out.  A pair can
+    still come more than once."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
             new = [batch.column(c).to_numpy() for c in ("shingle", "n", "doc", "component")]
             new.append(_bitmaps(batch.column("bitmap")))
+            new.append(np.column_stack([batch.column(f"earlier{k}").to_numpy() for k in range(1, EARLIER + 1)]))
             old = len(kept[0]) if kept else 0
-            shingle, n, doc, component, bits = [np.concatenate(x) for x in zip(kept, new)] if kept else new
+            shingle, n, doc, component, bits, earlier = [np.concatenate(x) for x in zip(kept, new)] if kept else new
             left, k = np.arange(len(doc)), 1
-            while len(left := left[left + k < len(doc)]):
+            while (reach is None or k <= reach) and len(left := left[left + k < len(doc)]):
                 right = left + k
                 near = (shingle[left] == shingle[right]) & (n[left] * 100 >= n[right] * percent)
                 left, right = left[near], right[near]
                 test = (right >= old) & (component[left] != component[right])
                 a, b = left[test], right[test]
                 passed = _can_overlap(n[a], bits[a], n[b], bits[b], percent)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])[passed]), pa.array(np.maximum(doc[a], doc[b])[passed])], ["a", "b"])
+                a, b = a[passed], b[passed]
+                if reach is None:
+                    met = ((earlier[a][:, :, None] == earlier[b][:, None, :]) & (earlier[a] != 0)[:, :, None]).any(axis=(1, 2))
+                    a, b = a[~met], b[~met]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])), pa.array(np.maximum(doc[a], doc[b]))], ["a", "b"])
                 k += 1
             tail = (shingle == shingle[-1:]) & (n * 100 >= n[-1:] * percent)
-            kept = [x[tail] for x in (shingle, n, doc, component, bits)]
+            kept = [x[tail] for x in (shingle, n, doc, component, bits, earlier)]
 
-    return shared.repartition(partitions(shared.sparkSession), "shingle").sortWithinPartitions("shingle", "n", "doc").mapInArrow(pairs, "a bigint, b bigint").distinct()
+    return _with_earlier(shared).repartition(partitions(shared.sparkSession), "shingle").sortWithinPartitions("shingle", "n", F.xxhash64("shingle", "doc")).mapInArrow(pairs, "a bigint, b bigint")
 
 
 def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
@@ -243,18 +265,22 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     discard(ours)
 
     neighbours = stored(shared.where(F.col("before_n") * 100 >= F.col("n") * percent).select(F.least("before", "doc").alias("a"), F.greatest("before", "doc").alias("b")).distinct(), "neighbours")
-    close = stored(_plausible(neighbours, maps, percent), "pairs")
-    links = _similar(close, docs, percent)
+    pairs = stored(_plausible(neighbours, maps, percent), "pairs")
+    links = _similar(pairs, docs, percent)
     tied = components(links)
-
-    named = shared.join(tied.select(F.col("node").alias("doc"), "component"), "doc", "left").select("shingle", "n", "doc", F.coalesce("component", "doc").alias("component"))
-    mixed = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    open_ = named.join(mixed, "shingle").join(maps.select(F.col("doc_id").alias("doc"), "bitmap"), "doc")
-    more = stored(_plausible(_close_pairs(open_, percent).join(neighbours, ["a", "b"], "left_anti"), maps, percent), "pairs")
-    discard(shared, maps, neighbours, close, tied)
-    late = _similar(more, docs, percent)
-    tied = components(links.union(late))
-    discard(links, late, more)
+    discard(pairs, links)
+    compared = [neighbours]
+    for reach in (REACH, None):
+        named = shared.join(tied.select(F.col("node").alias("doc"), "component"), "doc", "left").select("shingle", "n", "doc", F.coalesce("component", "doc").alias("component"))
+        mixed = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+        open_ = named.join(mixed, "shingle").join(maps.select(F.col("doc_id").alias("doc"), "bitmap"), "doc")
+        close = stored(_meetings(open_, percent, reach).distinct().join(reduce(DataFrame.union, compared), ["a", "b"], "left_anti"), "close")
+        compared.append(close)
+        pairs = stored(_plausible(close, maps, percent), "pairs")
+        links, before = _similar(pairs, docs, percent), tied
+        tied = components(before.toDF("a", "b").union(links))
+        discard(pairs, links, before)
+    discard(shared, maps, *compared)
     return members.join(tied.toDF("leader", "component"), "leader", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "leader").alias("component_id"))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import repeats
+from ledgerflow.llm import repeats, similar
 from ledgerflow.llm.collection_bwt import suffix_order
 from ledgerflow.llm.components import components
 from ledgerflow.llm.context_tree import score_texts
@@ -72,6 +72,18 @@ def test_long_near_copies_with_bitmaps_of_two_sizes(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {0: (3996, 0), 1: (4196, 0), 2: (4196, 2)}
 
 
+def test_pairs_of_a_large_group_come_up_only_a_few_times(spark):
+    # Made-up copies of one text, each with a word of its own.
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{draw.random()}" if i in own else w for i, w in enumerate(words)) for own in (draw.sample(range(150), 1) for _ in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    described = similar._describe(docs, 80).select("n", F.col("doc_id").alias("doc"), F.col("doc_id").alias("component"), "bitmap", F.explode("first").alias("shingle"))
+    made = Counter((r.a, r.b) for r in similar._meetings(described, 80).collect())
+    assert len(made) > 1000 and sum(made.values()) < 3 * len(made)
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
