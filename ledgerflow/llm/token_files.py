@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,20 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import simple8b
 from ledgerflow.llm.session import partitions, table
-from ledgerflow.llm.textbytes import binaries, distinct_words, gather_runs
+from ledgerflow.llm.textbytes import binaries, distinct_words, gather_runs, pieces_of
 from ledgerflow.runtime import new_work_dir
 
 _WORDS_PER_CALL = 256
+# A tokenizer remembers about so many words, in some 40 MB.
+_REMEMBERED = 1_000_000
+# Documents are decoded together up to about so many ids.
+_DECODED = 1 << 20
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space, by encoding each
-    distinct word of a batch once.  Such a tokenizer never joins what white space
-    parts, so the ids are those of the whole texts."""
+    distinct word once and remembering it.  Such a tokenizer never joins what white
+    space parts, so the ids are those of the whole texts."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -39,6 +45,24 @@ class WordTokenizer:
         pieces = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         # Byte-level pieces write each byte as one character; a word's last piece ends in </w>.
         self.piece_bytes = np.array([len(p.removesuffix("</w>")) for p in pieces])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among those remembered, to which new ones are added."""
+        if len(self.words) > _REMEMBERED:
+            self._forget()
+        place = pc.index_in(words, self.words)
+        new = pc.is_null(place)
+        added = words.filter(new)
+        place, new = place.fill_null(0).to_numpy().astype(np.int64), new.to_numpy(zero_copy_only=False)
+        place[new] = np.arange(len(added)) + len(self.words)
+        ids, ends = self._encode_words(added)
+        self.words = pa.concat_arrays([self.words, added])
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, ends + len(self.ids)])
+        return place
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and the end of each word's ids.
@@ -46,8 +70,8 @@ class WordTokenizer:
         Words go to the tokenizer in lines; the bytes that the pieces stand for
         show where each word ends.  Lines where they don't fit are encoded word
         by word."""
-        spelled = pc.binary_length(pc.utf8_lower(pc.utf8_normalize(words, "NFC"))).to_numpy()
         texts = words.to_pylist()
+        spelled = np.array([len(t) if t.isascii() else len(normalize("NFC", t).lower().encode()) for t in texts], np.int64)
         lines = [texts[i : i + _WORDS_PER_CALL] for i in range(0, len(texts), _WORDS_PER_CALL)]
         ids, counts = [], []
         for k, coded in enumerate(self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
@@ -68,15 +92,20 @@ class WordTokenizer:
     def encode(self, column, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each followed by end_id, and their bounds."""
         word, words, first = distinct_words(column)
-        ids, ends = self._encode_words(words)
-        ids, ends = np.append(ids, np.uint32(end_id)), np.append(ends, len(ids) + 1)
+        place = self._places(words)
+        ids, ends = np.append(self.ids, np.uint32(end_id)), np.append(self.ends, len(self.ids) + 1)
         lengths = np.diff(ends, prepend=0)
-        stream = np.insert(word.astype(np.int64), first[1:], len(words))  # the end id is one more word
+        stream = np.insert(place[word], first[1:], len(self.words))  # the end id is one more word
         sizes = lengths[stream]
         bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], first[1:] + np.arange(1, len(first))])]
         return gather_runs(ids, (ends - lengths)[stream], sizes), bounds
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, which keeps its words from task to task."""
+    return WordTokenizer(definition)
+
 
 def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int) -> None:
     """Encode docs (doc_id, text) and write a token store at path.
@@ -87,8 +116,8 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int)
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
-        for batch in batches:
+        tokenizer = _tokenizer(definition)
+        for batch in pieces_of(batches):
             ids, bounds = tokenizer.encode(batch.column("text"), end_id)
             words, blocks, first = simple8b.encode(ids, bounds)
             start = np.append(blocks, len(words))[first]
@@ -112,7 +141,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [zlib.crc32(simple8b.decode(np.frombuffer(w.as_buffer(), "<u8")).astype("<u4")) for w in batch.column("words")]
+            sums = []
+            ends = np.cumsum(batch.column("n_tokens").to_numpy())
+            cuts = np.flatnonzero(np.diff(ends // _DECODED)) + 1
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                ids = simple8b.decode(np.frombuffer(b"".join(batch.column("words")[start:end].to_pylist()), "<u8")).astype("<u4")
+                sums.extend(zlib.crc32(x) for x in np.split(ids, ends[start:end] - (ends[start - 1] if start else 0))[: end - start])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in ("doc_id", "n_tokens", "file", "place")] + [pa.array(sums, pa.int64())],
                 ["doc_id", "n_tokens", "file", "place", "ids_crc32"],

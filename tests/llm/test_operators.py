@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from ledgerflow.llm.session import stored
 from ledgerflow.llm.sentencepiece import decode_pieces, encode_pieces, read_model
 from ledgerflow.llm.similar import drop_near_duplicates, near_duplicates
 from ledgerflow.llm.simple8b import decode, encode
+from ledgerflow.llm.token_files import WordTokenizer
 from ledgerflow.llm.url_filter import judge_urls, labelled_urls
 
 DOCS = "doc_id bigint, text string, n bigint, ids string, kept string, matches string"
@@ -221,6 +223,26 @@ def test_languages_are_told_apart(spark):
     assert all(found[i].lang_pred == "und" and not found[i].accepted for i in (100, 101, 102))
 
 
+def test_a_word_is_encoded_once_and_in_lines():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        coder = WordTokenizer(f.read())
+    plain, calls = coder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    coder.tokenizer = Counted()
+    # Accents as characters of their own, which the tokenizer composes.
+    texts = ["Cafe\u0301 e\u0301te\u0301 cafe\u0301", None, "", " one  two one", "E\u0301te\u0301, it's 12"]
+    wanted = [[*plain.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    for _ in range(2):
+        ids, bounds = coder.encode(pa.array(texts), 2)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == wanted
+    assert sum(calls) == 1
+
+
 def test_simple8b_round_trip():
     ids = np.array([0, 1, 2**20, 2**63 + 5, *range(500), *[1] * 300], np.uint64)
     words, blocks, first = encode(ids, np.array([0, 2, 2, len(ids)]))
