@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import repeats, similar
+from ledgerflow.llm import nearest, repeats, similar
 from ledgerflow.llm.collection_bwt import suffix_order
 from ledgerflow.llm.components import components
 from ledgerflow.llm.context_tree import score_texts
@@ -212,6 +212,14 @@ def test_nearest_vectors_reach_nine_tenths_of_the_true_ones(spark):
     assert sorted(found) == list(range(0, 3000, 50)) and hits >= 0.9 * 20 * 60
 
 
+def test_more_lists_give_a_query_no_more_rows_to_rank(spark, monkeypatch):
+    values = np.random.default_rng(6).normal(size=(1200, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id bigint, embedding array<double>")
+    monkeypatch.setattr(nearest, "LIST_SIZE", 20)
+    found = Counter(r.query_id for r in nearest.nearest_by_slice(vectors, vectors.where("vec_id % 100 = 0"), 5, 1.0).collect())
+    assert sorted(found) == list(range(0, 1200, 100)) and max(found.values()) <= 5 * nearest.SLICES
+
+
 def test_languages_are_told_apart(spark):
     # Made-up words stand for two languages.
     draw = random.Random(1)
