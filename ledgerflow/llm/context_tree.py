@@ -26,7 +26,9 @@ from ledgerflow.llm.textbytes import NOT_SPACE, SPACED_WORDS, distinct, mix, pie
 
 DEPTH = 7  # with the byte itself, an n-gram fills 64 bits
 NEAR = 3
-PIECE = 2 << 20  # bytes of text looked at together
+PIECE = 512 << 10  # bytes of text looked at together
+RANGES = 8  # a block's n-grams are put in order by so many ranges
+SPREAD = 4  # parts of trees and counts for each part of a shuffle, so that one is small
 _END = np.uint64(0)  # stands for the end of a text among the word hashes
 _HALF = np.log(0.5)
 
@@ -194,6 +196,19 @@ def _merged(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _counted(np.concatenate([*_unpacked_keys(found.column("keys"))]), np.concatenate([*_unpacked(found.column("counts"), "<u4")]).astype(np.int64))
 
 
+def _united(ordered: list[np.ndarray]) -> np.ndarray:
+    """The distinct keys of sorted arrays, in order; empties the list.  Only one range of keys is copied at a time."""
+    longest = max(ordered, key=len, default=np.zeros(0, np.uint64))
+    bounds = longest[np.arange(1, RANGES) * len(longest) // RANGES] if len(longest) else longest
+    cuts, found = [[0, *np.searchsorted(x, bounds), len(x)] for x in ordered], [longest[:0]]
+    for i in range(len(bounds) + 1):
+        keys = np.concatenate([longest[:0], *[x[c[i] : c[i + 1]] for x, c in zip(ordered, cuts)]])
+        keys.sort()
+        found.append(distinct(keys))
+    ordered.clear()
+    return np.concatenate(found)
+
+
 def _questions(texts: pa.Table, parts: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A block's distinct words, then its n-grams: the keys in order, their parts,
     and the order that puts them by part."""
@@ -205,12 +220,11 @@ def _questions(texts: pa.Table, parts: int) -> list[tuple[np.ndarray, np.ndarray
             mine.append(distinct(keys))
     out = []
     for kind, mine in enumerate(found):
-        keys = np.concatenate(mine)
-        mine.clear()
-        keys.sort()
-        keys = distinct(keys)
-        spread = mix(keys >> np.uint64(8 * (DEPTH + 1 - NEAR))) if kind else keys
-        part = (spread % np.uint64(parts)).astype(np.min_scalar_type(parts))
+        keys = _united(mine)
+        part = np.empty(len(keys), np.min_scalar_type(parts))
+        for i in range(0, len(keys), PIECE):
+            some = keys[i : i + PIECE]
+            part[i : i + PIECE] = (mix(some >> np.uint64(8 * (DEPTH + 1 - NEAR))) if kind else some) % np.uint64(parts)
         out.append((keys, part, np.argsort(part, kind="stable").astype(np.int32)))
     return out
 
@@ -218,7 +232,8 @@ def _questions(texts: pa.Table, parts: int) -> list[tuple[np.ndarray, np.ndarray
 def _training_counts(texts: pa.Table, words: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each of a block's words and n-grams occurs in training texts."""
     counts = np.zeros(len(words), np.uint32), np.zeros(len(grams), np.uint32)
-    for batch in pieces_of(iter(texts.filter(texts.column("train")).to_batches()), PIECE):
+    for batch in pieces_of(iter(texts.to_batches()), PIECE):
+        batch = batch.filter(batch.column("train"))
         data, offsets = text_bytes(batch.column("text"))
         for known, total, keys in zip((words, grams), counts, (_words(data, offsets)[0], _grams(data, offsets))):
             keys.sort()
@@ -244,8 +259,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     context-tree weighting.  A null or empty text has one token, no bytes and
     score 0.  A null in train counts as false.  Other columns are ignored.
     """
-    parts = partitions(docs.sparkSession)
-    blocks = in_blocks(docs.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train")), parts, parts)
+    tasks = partitions(docs.sparkSession)
+    parts = SPREAD * tasks
+    blocks = in_blocks(docs.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train")), tasks, tasks)
 
     def ask(texts: pa.Table) -> pa.Table:
         """The block's distinct words and n-grams, by part, with their training counts."""

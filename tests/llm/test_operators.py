@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import nearest, repeats, similar
+from ledgerflow.llm import context_tree, nearest, repeats, similar
 from ledgerflow.llm.collection_bwt import suffix_order
 from ledgerflow.llm.components import components
 from ledgerflow.llm.context_tree import score_texts
@@ -48,6 +49,20 @@ def docs(spark):
     return spark.createDataFrame([(i, t, 7, "a", "b", "c") for i, t in TEXTS.items()], DOCS).repartition(3).cache()
 
 
+def _lines_of_rare_words(n):
+    draw = random.Random(2)
+    return [" ".join("".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(100)) for _ in range(n)]
+
+
+def _peak(work):
+    """What work() returns, and the most bytes that it held at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
 
@@ -183,6 +198,15 @@ def test_scores_learn_phrases_of_several_words(spark):
     assert scored.where("not train").first().bits_per_byte < 0.3
 
 
+def test_counting_a_block_takes_a_few_times_its_size():
+    lines = _lines_of_rare_words(3000)
+    texts, size = pa.table({"text": lines, "train": [True] * len(lines)}), sum(map(len, lines))
+    asked, most = _peak(lambda: context_tree._questions(texts, 40))
+    assert most < 25 * size
+    (words, grams), most = _peak(lambda: context_tree._training_counts(texts, *[x[0] for x in asked]))
+    assert most < 25 * size and words.sum() == 101 * len(lines) and grams.sum() == size
+
+
 def test_piece_ids_are_those_of_the_library_and_decode(spark, docs):
     import sentencepiece
 
