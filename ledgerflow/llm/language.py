@@ -25,6 +25,8 @@ ORDER = 4
 DISCOUNT = 0.75
 # The score compares languages as if over this many characters.
 SCORE_CHARACTERS = 10
+# So many distinct words are scored at once; each of their letters takes room for every language.
+WORDS = 10_000
 # A text is rejected beyond this many times the worst cross-entropy of held-back known text.
 REJECT_RATIO = 1.25
 
@@ -90,10 +92,13 @@ class LanguageModels:
         if len(words) == 0:
             return np.zeros((len(first) - 1, len(self.languages))), np.zeros(len(first) - 1, bool)
         words = pc.utf8_lower(words)
-        bits, length = self.log_probability(words)
+        # A slice has the word after it too, which is left out again, so that slicing changes no value.
+        scored = [(min(WORDS, len(words) - i), self.log_probability(words[i : i + WORDS + 1])) for i in range(0, len(words), WORDS)]
+        bits, length = (np.concatenate([x[k][:n] for n, x in scored]) for k in (0, 1))
         letters = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
         total = run_sums(length[word], first)
-        return -run_sums(bits[word], first) / np.maximum(total, 1)[:, None], run_sums(letters[word], first) > 0
+        by_language = np.column_stack([run_sums(one[word], first) for one in bits.T])
+        return -by_language / np.maximum(total, 1)[:, None], run_sums(letters[word], first) > 0
 
 
 def _counts(texts: list[str]) -> list[tuple[np.ndarray, ...]]:

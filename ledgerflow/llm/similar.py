@@ -40,6 +40,8 @@ REACH = 4
 EARLIER = 4
 # Size of the filter that finds the texts of wanted documents: 8 MB, however many there are.
 FILTER_BITS = 1 << 26
+# Bytes of text whose n-grams are made together.
+PIECE = 1 << 20
 
 
 def shingle_sets(column, size: int = SHINGLE) -> list[np.ndarray]:
@@ -90,7 +92,9 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches, 8 << 20):
-            every = np.sort(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))]))
+            sets = [s for piece in pieces_of(iter([batch]), PIECE) for s in shingle_sets(piece.column("text"))]
+            every = np.concatenate([np.zeros(0, np.uint64), *sets])
+            every.sort()
             head = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.zeros(0, np.int64)
             times = np.diff(np.append(head, len(every)))
             often = times >= 4
@@ -107,7 +111,7 @@ def _describe(docs: DataFrame, percent: int) -> DataFrame:
     ordered = common[by_hash]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces_of(batches):
+        for batch in pieces_of(batches, PIECE):
             sets = shingle_sets(batch.column("text"))
             first = []
             for s in sets:
@@ -210,7 +214,7 @@ def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             place = batch.column("place").to_numpy()
             batch = batch.filter(pa.array((wanted[place >> 6] >> (place & 63)) & 1 == 1))
-            for piece in pieces_of(iter([batch])):
+            for piece in pieces_of(iter([batch]), PIECE):
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(shingle_sets(piece.column("text")))], ["doc_id", "shingles"])
 
     placed = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place"))

@@ -18,7 +18,7 @@ from ledgerflow.llm.components import components
 from ledgerflow.llm.context_tree import score_texts
 from ledgerflow.llm.decontaminate import find_benchmark, remove_benchmark
 from ledgerflow.llm.hilbert import hilbert_places, hilbert_shards
-from ledgerflow.llm.language import identify_languages, learn_languages
+from ledgerflow.llm.language import identify_languages, learn_languages, train
 from ledgerflow.llm.nearest import nearest_vectors
 from ledgerflow.llm.repeats import mark_repeats, remove_repeats
 from ledgerflow.llm.session import stored
@@ -255,6 +255,14 @@ def test_languages_are_told_apart(spark):
     assert all(found[i].lang_pred == "und" and not found[i].accepted for i in (100, 101, 102))
 
 
+def test_scoring_many_different_words_takes_little_memory():
+    lines = _lines_of_rare_words(3000)
+    models = train({x: lines[i * 20 : i * 20 + 20] for i, x in enumerate("abcdef")})
+    (bits, _), most = _peak(lambda: models.cross_entropy(pa.array(lines)))
+    assert most < 40 * sum(map(len, lines))
+    assert np.allclose(bits[:100], models.cross_entropy(pa.array(lines[:101]))[0][:100])
+
+
 def test_a_word_is_encoded_once_and_in_lines():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         coder = WordTokenizer(f.read())
