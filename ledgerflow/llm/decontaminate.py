@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.memory import frugal
 from ledgerflow.llm.session import table
 from ledgerflow.llm.textbytes import byte_table, gather_runs, pieces_of, span_hashes, text_bytes, word_spans
 
@@ -140,6 +141,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def _finder(benchmark: Benchmark):
+    @frugal
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches):
             hashes, first = _words(batch.column("text"))

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.memory import frugal
 from ledgerflow.llm.session import table, widened
 from ledgerflow.llm.textbytes import distinct_words, mix, pieces_of, run_sums
 
@@ -185,6 +186,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     added = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "accepted": "boolean"}
     kept = docs.drop(*added)
 
+    @frugal
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches):
             n = batch.num_rows

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import block_of, in_blocks, single_blocks
 from ledgerflow.llm.collection_bwt import suffix_order
+from ledgerflow.llm.memory import frugal
 from ledgerflow.llm.session import discard, partitions, stored, table, widened
 from ledgerflow.llm.textbytes import binaries, contains, distinct, eight_bytes, gather_runs, mix, pieces_of, span_hashes, text_bytes
 
@@ -30,6 +31,8 @@ LENGTH = 50
 COLLECTION = 4000
 # Blocks of documents for each part of a shuffle, which evens out their sizes.
 BLOCKS = 4
+# Bytes of text whose anchors are picked together.
+PIECE = 1 << 20
 # Bytes that pick an anchor.
 GRAM = 20
 _A = np.uint64(0x9E3779B97F4A7C15)
@@ -88,6 +91,7 @@ def _holders_by_run(segments: DataFrame, length: int) -> DataFrame:
 
     No task gathers an anchor's segments: equal runs are aggregated before they are moved."""
 
+    @frugal
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes_of(pa.chunked_array([batch.column("segment")]))
@@ -120,10 +124,11 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = partitions(docs.sparkSession)
     blocks = in_blocks(docs.drop("n_bytes", "n_removed", "n_spans", "kept"), parts, BLOCKS * parts)
 
+    @frugal
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The anchors of the texts by part, each with its segment's hash, or 0 where segments
         differ; one that several texts share comes twice."""
-        for batch in pieces_of(single_blocks(batches)):
+        for batch in pieces_of(single_blocks(batches), PIECE):
             data, offsets = text_bytes(batch.column("text"))
             place, _, hashes, keys = _anchors(data, offsets, length)
             if len(place) == 0:
@@ -139,6 +144,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             lists = binaries((codes & _LOW).astype("<u4").view(np.uint8), bounds * 4), binaries(keys.view(np.uint8), bounds * 8)
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.repeat(batch.column("_block")[0], len(part)), *lists], ["part", "_block", "codes", "keys"])
 
+    @frugal
     def answer(asked: pa.Table) -> pa.Table:
         """For each block, those of its anchors that occur more than once in all: with
         one segment everywhere (alike), or with several."""
@@ -156,12 +162,13 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = blocks.select("_block", "text").mapInArrow(ask, "part int, _block int, codes binary, keys binary").groupBy("part").applyInArrow(
         answer, "part int, _block int, alike binary, several binary")
 
+    @frugal
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The segments around shared anchors; `first` is set once for each one in a slice, at its first document."""
         alike, several = (np.sort(np.concatenate([np.zeros(0, np.uint64), *[
             np.frombuffer(c.as_buffer(), "<u4") | np.uint64(p << 32) for p, c in zip(answers.column("part").to_pylist(), answers.column(name))]])) for name in ("alike", "several"))
         found = []
-        for batch in pieces_of(iter(texts.to_batches())):
+        for batch in pieces_of(iter(texts.to_batches()), PIECE):
             data, offsets = text_bytes(batch.column("text"))
             place, size, hashes, keys = _anchors(data, offsets, length)
             codes = _codes(hashes, parts)
@@ -183,6 +190,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     segments = stored(blocks.select("_block", "doc_id", "text").where("doc_id is not null").groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(
         cut, "code bigint, key bigint, doc bigint, start bigint, size bigint, alike boolean, first boolean, segment binary"), "segments")
 
+    @frugal
     def first_holders(found: pa.Table) -> pa.Table:
         """For each segment, stretches of run starts with the first document that holds these runs."""
         order = np.lexsort([found.column(c).to_numpy() for c in ("first", "key", "code")])
@@ -242,6 +250,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     result = widened(blocks.drop("_block"), "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
+    @frugal
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
         texts = texts.drop_columns("_block")
         data, offsets = text_bytes(texts.column("text"))
@@ -285,6 +294,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     columns = docs.columns
     left = mark_repeats(docs, length).where((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0))
 
+    @frugal
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if not t.is_valid else k.as_py().decode("utf-8", "ignore") if n else t.as_py()

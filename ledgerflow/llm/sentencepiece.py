@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.memory import frugal
 from ledgerflow.llm.session import table, widened
 from ledgerflow.llm.textbytes import pieces_of
 
@@ -170,6 +171,7 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """
     kept = docs.drop("ids")
 
+    @frugal
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches):
             coded = [np.array(transducer.encode(t.as_py() or ""), np.int32) for t in batch.column("text")]
@@ -185,6 +187,7 @@ def decode_pieces(coded: DataFrame, transducer: PieceSpeller) -> DataFrame:
     kept = coded.drop("decoded")
     speller = PieceSpeller(transducer.spelling, transducer.prefix)  # tasks that decode need no more of the model
 
+    @frugal
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([speller.decode(i.values.to_numpy()) if i.is_valid else "" for i in batch.column("ids")], pa.string())

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
+from ledgerflow.llm.memory import frugal
 from ledgerflow.llm.session import discard, partitions, stored, table
 from ledgerflow.llm.textbytes import NOT_SPACE, SPACED_WORDS, contains, distinct, mix, pieces_of, sequence_hashes, span_hashes, text_bytes, word_spans
 
@@ -90,6 +91,7 @@ def _can_overlap(n: np.ndarray, bits: np.ndarray, other_n: np.ndarray, other_bit
 def _common_shingles(docs: DataFrame) -> np.ndarray:
     """N-grams that several documents of a slice share, commonest first."""
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches, 8 << 20):
             sets = [s for piece in pieces_of(iter([batch]), PIECE) for s in shingle_sets(piece.column("text"))]
@@ -110,6 +112,7 @@ def _describe(docs: DataFrame, percent: int) -> DataFrame:
     by_hash = np.argsort(common)
     ordered = common[by_hash]
 
+    @frugal
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches, PIECE):
             sets = shingle_sets(batch.column("text"))
@@ -145,6 +148,7 @@ def _meetings(shared: DataFrame, percent: int, reach: int | None = None) -> Data
     is left to that: the first that both have is never left out.  A pair can
     still come more than once."""
 
+    @frugal
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
@@ -177,6 +181,7 @@ def _meetings(shared: DataFrame, percent: int, reach: int | None = None) -> Data
 def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose wide bitmaps leave room for enough overlap."""
 
+    @frugal
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, m, bits, other = (batch.column(c) for c in ("n", "m", "bits", "other"))
@@ -210,6 +215,7 @@ def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
     only sets of n-grams are moved, and few of them in vain."""
     wanted = _filter_of(ids)
 
+    @frugal
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.column("place").to_numpy()
@@ -225,6 +231,7 @@ def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough, by exact intersection; stored."""
 
+    @frugal
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []

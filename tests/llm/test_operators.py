@@ -19,6 +19,7 @@ from ledgerflow.llm.context_tree import score_texts
 from ledgerflow.llm.decontaminate import find_benchmark, remove_benchmark
 from ledgerflow.llm.hilbert import hilbert_places, hilbert_shards
 from ledgerflow.llm.language import identify_languages, learn_languages, train
+from ledgerflow.llm.memory import frugal
 from ledgerflow.llm.nearest import nearest_vectors
 from ledgerflow.llm.repeats import mark_repeats, remove_repeats
 from ledgerflow.llm.session import stored
@@ -198,6 +199,35 @@ def test_scores_learn_phrases_of_several_words(spark):
     assert scored.where("not train").first().bits_per_byte < 0.3
 
 
+def _resident():
+    with open("/proc/self/statm") as f:
+        return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+
+def test_a_worker_gives_back_the_memory_that_it_freed():
+    kept = []
+
+    def total(n):
+        many = [np.ones(6000) for _ in range(n)]
+        kept.append(np.ones(6000))  # lies behind the others, so that freeing them alone gives nothing back
+        return sum(x.sum() for x in many)
+
+    def group(n):
+        return total(n)
+
+    def pair(n, m):
+        return total(n + m)
+
+    def slices(numbers):
+        for n in numbers:
+            yield total(n)
+
+    for run in (lambda: frugal(group)(2000), lambda: frugal(pair)(1500, 500), lambda: sum(frugal(slices)([1000, 1000]))):
+        before = _resident()
+        assert run() == 6000 * 2000
+        assert _resident() - before < 30 << 20
+
+
 def test_counting_a_block_takes_a_few_times_its_size():
     lines = _lines_of_rare_words(3000)
     texts, size = pa.table({"text": lines, "train": [True] * len(lines)}), sum(map(len, lines))
