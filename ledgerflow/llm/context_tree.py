@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import in_blocks
+from ledgerflow.llm.memory import frugal
 from ledgerflow.llm.session import partitions, stored, table
 from ledgerflow.llm.textbytes import NOT_SPACE, SPACED_WORDS, distinct, mix, pieces_of, run_sums, span_hashes, text_bytes, word_spans
 
@@ -31,6 +32,7 @@ RANGES = 8  # a block's n-grams are put in order by so many ranges
 SPREAD = 4  # parts of trees and counts for each part of a shuffle, so that one is small
 _END = np.uint64(0)  # stands for the end of a text among the word hashes
 _HALF = np.log(0.5)
+_ASKED = pa.schema({"kind": pa.int32(), "part": pa.int32(), "_block": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -197,15 +199,21 @@ def _merged(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _united(ordered: list[np.ndarray]) -> np.ndarray:
-    """The distinct keys of sorted arrays, in order; empties the list.  Only one range of keys is copied at a time."""
+    """The distinct keys of sorted arrays, in order; empties the list.  Keys are put
+    together range by range, and what a range no longer needs is freed."""
     longest = max(ordered, key=len, default=np.zeros(0, np.uint64))
     bounds = longest[np.arange(1, RANGES) * len(longest) // RANGES] if len(longest) else longest
-    cuts, found = [[0, *np.searchsorted(x, bounds), len(x)] for x in ordered], [longest[:0]]
-    for i in range(len(bounds) + 1):
-        keys = np.concatenate([longest[:0], *[x[c[i] : c[i + 1]] for x, c in zip(ordered, cuts)]])
+    ranges = [[longest[:0].copy()] for _ in range(RANGES)]
+    del longest
+    while ordered:
+        keys = ordered.pop()
+        for mine, some in zip(ranges, np.split(keys, np.searchsorted(keys, bounds))):
+            mine.append(some.copy())
+    found = []
+    while ranges:
+        keys = np.concatenate(ranges.pop(0))
         keys.sort()
         found.append(distinct(keys))
-    ordered.clear()
     return np.concatenate(found)
 
 
@@ -263,23 +271,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = SPREAD * tasks
     blocks = in_blocks(docs.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train")), tasks, tasks)
 
+    @frugal
     def ask(texts: pa.Table) -> pa.Table:
-        """The block's distinct words and n-grams, by part, with their training counts."""
+        """The block's distinct words and n-grams, by part, with their training counts.
+
+        Each part is a batch of its own, so that neither side of the exchange holds all at once again."""
         block, rows = texts.column("_block")[0].as_py(), []
         asked = _questions(texts, parts)
         for kind, ((keys, part, order), counts) in enumerate(zip(asked, _training_counts(texts, *[x[0] for x in asked]))):
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             for places in np.split(order, cuts) if len(order) else []:
-                rows.append((kind, int(part[places[0]]), block, _packed_keys(keys[places]), _packed(counts[places])))
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["kind", "part", "_block", "keys", "counts"])
+                row = kind, int(part[places[0]]), block, _packed_keys(keys[places]), _packed(counts[places])
+                rows.append(pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _ASKED.types)], schema=_ASKED))
+        return pa.Table.from_batches(rows, _ASKED)
 
     asked = stored(blocks.groupBy("_block").applyInArrow(ask, "kind int, part int, _block int, keys binary, counts binary"), "keys")
     words, grams = asked.where("kind = 0").drop("kind"), asked.where("kind = 1").drop("kind")
 
+    @frugal
     def merge(found: pa.Table) -> pa.Table:
         keys, counts = _merged(found)
         return pa.table([found.column("part")[:1], pa.array([_packed_keys(keys)], pa.binary()), pa.array([_packed(counts)], pa.binary())], ["part", "keys", "counts"])
 
+    @frugal
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -299,10 +313,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
         answers = [_packed(values[np.searchsorted(keys, k)]) for k in _unpacked_keys(found.column("keys"))]
         return pa.table([found.column("_block"), pa.array([kind] * len(found), pa.int32()), found.column("part"), pa.array(answers, pa.binary())], ["_block", "kind", "part", "answers"])
 
+    @frugal
     def gram_answers(found: pa.Table, tree: pa.Table) -> pa.Table:
         keys = next(_unpacked_keys(tree.column("keys")))
         return answers_to(found, 1, keys, Trees(keys, *_unpacked(tree.column("counts"), "<i8")).scores(crown).astype("<f4"))
 
+    @frugal
     def word_answers(found: pa.Table) -> pa.Table:
         keys, counts = _merged(found)
         n = len(found)
@@ -313,6 +329,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     totals = by_word.groupBy("part").agg(F.max("tokens").alias("tokens"), F.max("words").alias("words")).agg(F.sum("tokens"), F.sum("words")).first()
     tokens, distinct_words = totals[0] or 0, totals[1] or 0
 
+    @frugal
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         known = []
         answers = answers.sort_by("part")
